@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillbill import sinks
 from rillbill.params import DEFAULT_BILLING_DATE, DEFAULT_CYCLES, DEFAULT_ZERO_USAGE, ReportParams
-from rillbill.plans import approx, audits, consumption, report, stages
+from rillbill.plans import approx, audits, consumption, premises, report, stages
 from rillbill.sources.tables import load_tables
 
 
@@ -213,3 +213,23 @@ def approx_heavy_addresses(spark: SparkSession, tables_dir: str, year: int = 202
 
 def approx_usage_quantiles(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     return approx.approx_usage_quantiles(load_tables(spark, tables_dir), year)
+
+
+# Loading and premises.
+
+def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the five raw tables with declared types and report rows read, repeats, NULL keys and orphans.
+
+    Without `warehouse_dir` the typed tables go to a `warehouse` folder under the session's checkpoint
+    folder, which a cluster places on shared storage.
+    """
+    from rillbill.sources.load import billing_tables_load as load
+    if warehouse_dir is None:
+        base = spark.sparkContext.getCheckpointDir()
+        warehouse_dir = f"{base.rstrip('/')}/warehouse" if base else None
+    return load(spark, tables_dir, warehouse_dir)
+
+
+address_variant_groups = _stage(premises.address_variant_groups, False)
+address_variant_clusters = _stage(premises.address_variant_clusters, False)
+premise_groups = _stage(premises.premise_groups, False)
