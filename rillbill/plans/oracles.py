@@ -1,4 +1,5 @@
-"""Reference SQL, one `.sql` file per query beside this module, stating what each query returns.
+"""Reference SQL, one `.sql` file per query in a `sql` folder beside the query's module, stating what
+each query returns.
 
 The SQL is written for DuckDB over the five raw tables registered as views under their names. It uses
 correlated subqueries and plain set logic, so it shares no shape with the Spark plans it checks.
@@ -8,12 +9,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+PACKAGE = Path(__file__).resolve().parent.parent
+SQL_DIRS = (PACKAGE / "plans" / "sql", PACKAGE / "streaming" / "sql")
+
+
+def sql_files() -> dict[str, Path]:
+    return {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 
 
 def sql_for(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return sql_files()[name].read_text()
 
 
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {name: path.read_text() for name, path in sql_files().items()}

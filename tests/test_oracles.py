@@ -10,7 +10,8 @@ from rillbill import jobs
 from rillbill.plans import oracles
 from tests.compare import assert_same_rows
 
-NAMES = sorted(oracles.all_sql())
+# Streaming queries are compared in their own tests, which feed them arriving files.
+NAMES = sorted(n for n, p in oracles.sql_files().items() if p.parent.parent.name == "plans")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
