@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillbill import sinks
 from rillbill.params import DEFAULT_BILLING_DATE, DEFAULT_CYCLES, DEFAULT_ZERO_USAGE, ReportParams
-from rillbill.plans import approx, audits, consumption, premises, report, stages
+from rillbill.plans import approx, audits, consumption, models, premises, report, stages
 from rillbill.sources.tables import load_tables
 
 
@@ -233,3 +233,22 @@ def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
 address_variant_groups = _stage(premises.address_variant_groups, False)
 address_variant_clusters = _stage(premises.address_variant_clusters, False)
 premise_groups = _stage(premises.premise_groups, False)
+
+
+# Learned estimates, scores and allocation.
+
+unit_type_classifier = _stage(models.unit_type_classifier, False)
+winter_average_estimator = _stage(models.winter_average_estimator)
+winter_average_recompute = _stage(models.winter_average_recompute, False)
+read_anomaly_scores = _stage(models.read_anomaly_scores, False)
+
+
+def consumption_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    return models.consumption_forecast(load_tables(spark, tables_dir), horizon)
+
+
+def sewer_total_allocation(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                           billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """The sewer-only report with each address total split among the rows that repeat it."""
+    rows = report.sewer_only_report(load_tables(spark, tables_dir), _params(cycles, billing_date))
+    return models.sewer_total_allocation(rows)
