@@ -9,6 +9,7 @@ replaces the earlier output instead of appending to it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -220,13 +221,13 @@ def approx_usage_quantiles(spark: SparkSession, tables_dir: str, year: int = 202
 def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the five raw tables with declared types and report rows read, repeats, NULL keys and orphans.
 
-    Without `warehouse_dir` the typed tables go to a `warehouse` folder under the session's checkpoint
-    folder, which a cluster places on shared storage.
+    Without `warehouse_dir` the typed tables go to a new folder under `warehouse` in the session's
+    checkpoint folder, which a cluster places on shared storage.
     """
     from rillbill.sources.load import billing_tables_load as load
     if warehouse_dir is None:
         base = spark.sparkContext.getCheckpointDir()
-        warehouse_dir = f"{base.rstrip('/')}/warehouse" if base else None
+        warehouse_dir = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}" if base else None
     return load(spark, tables_dir, warehouse_dir)
 
 

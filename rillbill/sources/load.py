@@ -53,8 +53,8 @@ def load_report(tables: BillingTables) -> DataFrame:
 
 def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read the five files with their declared schemas and, given `warehouse_dir`, write each unchanged
-    as a typed Parquet table there; a rerun rewrites each table whole. Returns the load report, read
-    from the written tables when they were written.
+    as a typed Parquet table there; a rerun rewrites each table whole. Returns the load report of what
+    was read, which the written tables hold unchanged.
 
     A missing or mistyped column fails the load before anything is written.
     """
@@ -63,7 +63,7 @@ def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
         return load_report(tables)
     for name, df in tables.as_dict().items():
         sinks.write_replacing(df, f"{warehouse_dir.rstrip('/')}/{name}.parquet")
-    return load_report(load_tables(spark, warehouse_dir))
+    return load_report(tables)
 
 
 __all__ = ["LOAD_COLUMNS", "SCHEMAS", "billing_tables_load", "load_report", "table_profile"]
