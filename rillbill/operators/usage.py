@@ -38,14 +38,28 @@ def latest_per_key(df: DataFrame, keys: list[str], time: str) -> DataFrame:
             .drop("_rank"))
 
 
+def latest_account_rows(reads: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct `keep` columns of the rows at each account's greatest read_dt, ties kept.
+
+    An account may have a great many meters all read at its latest instant, so the latest rows are found
+    per meter first (a rank-one window on the meter, limited map-side), the account's latest instant is a
+    partial aggregate over those, and the rows at it are matched by a join that adaptive execution can
+    split for a hot account; the dedup then merges map-side. No step gathers one account's rows in a task.
+    """
+    meter_keys = [*ACCOUNT, "ub_meter_con_id"]
+    per_meter = latest_per_key(reads.select(*dict.fromkeys([*meter_keys, "read_dt", *keep])), meter_keys, "read_dt")
+    newest = per_meter.groupBy(*ACCOUNT).agg(F.max("read_dt").alias("_newest"))
+    return (per_meter.join(newest, ACCOUNT).where(F.col("read_dt") == F.col("_newest"))
+            .select(*keep).distinct())
+
+
 def account_latest_reads(meter_reads: DataFrame) -> DataFrame:
     """Distinct (account, consumption, reading_period, reading_year, read_dt) at each account's latest read.
 
     The meter id is dropped before the dedup, so two meters read at one instant with equal consumption
     give one row. All history counts, whatever the billing year.
     """
-    cols = [*ACCOUNT, "consumption", "reading_period", "reading_year", "read_dt"]
-    return latest_per_key(meter_reads.select(*cols), ACCOUNT, "read_dt").distinct()
+    return latest_account_rows(meter_reads, [*ACCOUNT, "consumption", "reading_period", "reading_year", "read_dt"])
 
 
 def latest_meter_reads(water: DataFrame, meter_reads: DataFrame) -> DataFrame:
@@ -122,7 +136,6 @@ def billing_year_flow(meter_reads: DataFrame, start: dt.date, end: dt.date) -> D
     Sum over the distinct (meter, read_dt, consumption) reads at the account's greatest read_dt in the
     year; meters stay apart, so equal same-day reads on two meters both count. NULL if all are NULL.
     """
-    reads = (meter_reads.where(in_year_ts(F.col("read_dt"), start, end))
-             .select(*ACCOUNT, "ub_meter_con_id", "read_dt", "consumption"))
-    latest = latest_per_key(reads, ACCOUNT, "read_dt").distinct()
+    reads = meter_reads.where(in_year_ts(F.col("read_dt"), start, end))
+    latest = latest_account_rows(reads, [*ACCOUNT, "ub_meter_con_id", "read_dt", "consumption"])
     return latest.groupBy(*ACCOUNT).agg(F.sum("consumption").alias("flow"))

@@ -66,27 +66,41 @@ class LatestReadsJob:
             [f for f in self._report_frame(empty=True).schema.fields if f.name != BUCKET])
         self.report = BucketStore(spark, f"{out}/report", report_schema, n_buckets)
         water = services.water_services(self.tables, params.cycles)
-        # The water accounts are static for the whole run: fixed once, reused by every batch.
+        # The water accounts, the report rows and the winter totals depend on static tables only: they are
+        # fixed once per run and reused by every batch.
         self.accounts = services.water_accounts(water, ["addr_key"]).checkpoint()
+        self._static = None
 
     def _bucket(self, key: str = "addr_key") -> F.Column:
         return bucket_of(F.col(key), self.n_buckets)
 
-    def _report_frame(self, empty: bool = False, flow: DataFrame | None = None) -> DataFrame:
+    def _static_parts(self) -> tuple[DataFrame, DataFrame]:
+        """Sewer-only report rows without consumption, and the per-address winter totals."""
+        if self._static is None:
+            stages = ReportStages(self.tables, self.params)
+            rows = (stages.classified.where(F.col("swr_only") == "Y")
+                    .withColumn(BUCKET, self._bucket()).checkpoint())
+            winter = (usage.address_winter_total(stages.water, self.tables.winter_averages, ["addr_key"])
+                      .select("addr_key", F.lit(WINTER_AVERAGE).alias("billing_type"),
+                              F.col("winter_total").alias("address_total")).checkpoint())
+            self._static = (rows, winter)
+        return self._static
+
+    def _report_frame(self, empty: bool = False, flow: DataFrame | None = None,
+                      buckets: DataFrame | None = None) -> DataFrame:
         """Sewer-only report rows with the given flow totals (faithful rules), carrying addr_key's bucket."""
-        stages = ReportStages(self.tables, self.params)
-        rows = stages.classified.where(F.col("swr_only") == "Y")
         if empty:
+            rows = ReportStages(self.tables, self.params).classified
             return rows.select(*REPORT_COLUMNS[:-1], F.lit(None).cast(usage.TOTAL).alias("consumption"),
                                F.lit(0).alias(BUCKET)).limit(0)
-        winter = (usage.address_winter_total(stages.water, self.tables.winter_averages, ["addr_key"])
-                  .select("addr_key", F.lit(WINTER_AVERAGE).alias("billing_type"),
-                          F.col("winter_total").alias("address_total")))
+        rows, winter = self._static_parts()
+        if buckets is not None:
+            rows = rows.join(F.broadcast(buckets), BUCKET, "left_semi")
         flows = flow.select("addr_key", F.lit(MONTHLY_FLOW).alias("billing_type"),
                             F.col("monthly_total").alias("address_total"))
         joined = rows.join(winter.unionByName(flows), ["addr_key", "billing_type"], "left")
         return joined.select(*REPORT_COLUMNS[:-1], F.col("address_total").cast(usage.TOTAL).alias("consumption"),
-                             self._bucket().alias(BUCKET))
+                             BUCKET)
 
     def initialize(self) -> None:
         """Write the report as it stands before any read arrives, unless an earlier run already did."""
@@ -94,8 +108,7 @@ class LatestReadsJob:
             self.report.overwrite_buckets(self._report_frame(flow=self.totals.read()))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reads = batch.select(*ACCOUNT, "consumption", "reading_period", "reading_year", "read_dt")
-        candidates = (usage.latest_per_key(reads, ACCOUNT, "read_dt").distinct()
+        candidates = (usage.account_latest_reads(batch)
                       .join(self.accounts.select(*ACCOUNT, "acct_num", "serv_addr", "addr_key"), ACCOUNT)
                       .withColumn(BUCKET, self._bucket()))
         touched = candidates.select(BUCKET).distinct().checkpoint()
@@ -110,8 +123,7 @@ class LatestReadsJob:
                        F.count(F.lit(1)).alias("n_accounts")))
         totals = self.totals.overwrite_buckets(totals)
         if self.with_report:
-            rows = self._report_frame(flow=totals.drop(BUCKET)).join(F.broadcast(touched), BUCKET, "left_semi")
-            self.report.overwrite_buckets(rows)
+            self.report.overwrite_buckets(self._report_frame(flow=totals.drop(BUCKET), buckets=touched))
 
     def run(self, landing_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
         """Process every read file in `landing_dir` not yet committed, one micro-batch per file group."""
