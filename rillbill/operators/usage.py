@@ -41,16 +41,16 @@ def latest_per_key(df: DataFrame, keys: list[str], time: str) -> DataFrame:
 def latest_account_rows(reads: DataFrame, keep: list[str]) -> DataFrame:
     """Distinct `keep` columns of the rows at each account's greatest read_dt, ties kept.
 
-    An account may have a great many meters all read at its latest instant, so the latest rows are found
-    per meter first (a rank-one window on the meter, limited map-side), the account's latest instant is a
-    partial aggregate over those, and the rows at it are matched by a join that adaptive execution can
-    split for a hot account; the dedup then merges map-side. No step gathers one account's rows in a task.
+    An account's latest instant is a partial aggregate (one row per account leaves each task), and the
+    rows at it are matched by an equi-join on (account, read_dt). No window orders an account's history,
+    so an account with a great many meters, all read at its latest instant, never lands whole in one
+    task: adaptive execution splits a hot join key, or broadcasts the per-account maxima when they are
+    small, and the final dedup merges map-side.
     """
-    meter_keys = [*ACCOUNT, "ub_meter_con_id"]
-    per_meter = latest_per_key(reads.select(*dict.fromkeys([*meter_keys, "read_dt", *keep])), meter_keys, "read_dt")
-    newest = per_meter.groupBy(*ACCOUNT).agg(F.max("read_dt").alias("_newest"))
-    return (per_meter.join(newest, ACCOUNT).where(F.col("read_dt") == F.col("_newest"))
-            .select(*keep).distinct())
+    dated = reads.where(F.col("read_dt").isNotNull())
+    newest = dated.groupBy(*ACCOUNT).agg(F.max("read_dt").alias("read_dt"))
+    rows = dated.select(*dict.fromkeys([*ACCOUNT, "read_dt", *keep]))
+    return rows.join(newest, [*ACCOUNT, "read_dt"]).select(*keep).distinct()
 
 
 def account_latest_reads(meter_reads: DataFrame) -> DataFrame:
