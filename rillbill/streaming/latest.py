@@ -113,7 +113,7 @@ class LatestReadsJob:
                       .withColumn(BUCKET, self._bucket()))
         touched = candidates.select(BUCKET).distinct().checkpoint()
         current = self.latest.read_buckets(touched)
-        merged = usage.latest_per_key(current.unionByName(candidates), ACCOUNT, "read_dt").distinct()
+        merged = usage.latest_account_rows(current.unionByName(candidates), [f.name for f in LATEST_SCHEMA.fields] + [BUCKET])
         state = self.latest.overwrite_buckets(merged)
         per_account = state.groupBy(*ACCOUNT, BUCKET).agg(F.sum("consumption").alias("latest_sum"))
         totals = (per_account.join(self.accounts.select(*ACCOUNT, "addr_key", "n_rates"), ACCOUNT)
