@@ -33,10 +33,21 @@ def _maybe_write(df: DataFrame, output: str | None, params: ReportParams) -> Dat
 # The report and its variants.
 
 def sewer_only_report(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
-                      billing_date: dt.date = DEFAULT_BILLING_DATE, output: str | None = None) -> DataFrame:
-    """Sewer-only accounts of the cycles with their linked water accounts and consumption to bill."""
+                      billing_date: dt.date = DEFAULT_BILLING_DATE, output: str | None = None,
+                      ordered: bool = False) -> DataFrame:
+    """Sewer-only accounts of the cycles with their linked water accounts and consumption to bill.
+
+    With `ordered`, rows come sorted by cycle, unit type and account number for reading.
+    """
     p = _params(cycles, billing_date)
-    return _maybe_write(report.sewer_only_report(load_tables(spark, tables_dir), p), output, p)
+    df = _maybe_write(report.sewer_only_report(load_tables(spark, tables_dir), p), output, p)
+    return report.display_order(df) if ordered else df
+
+
+def correction_impact(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                      billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """Faithful against corrected consumption of every sewer-only row, with the causes of the gap."""
+    return report.correction_impact(load_tables(spark, tables_dir), _params(cycles, billing_date))
 
 
 def billable_consumption_report(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,

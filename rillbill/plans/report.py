@@ -13,6 +13,7 @@ billing-year reads and averages, and a default for zero usage.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -162,10 +163,61 @@ class ReportStages:
                              consumption.cast(TOTAL).alias("consumption"))
 
 
+    def correction_impact(self) -> DataFrame:
+        """Sewer-only rows with faithful and corrected consumption side by side, and what drives the gap.
+
+        parallel_rates: a water account at the address holds more than one open water rate, so faithful
+        totals count it again. other_year_winters: winter averages outside the billing year add to the
+        faithful winter total. stale_latest_read: a water account at the address was last read before the
+        billing year, yet its read counts in the faithful flow.
+        """
+        p = self.params
+        faithful = self.sewer_only().select(*links.CLASSIFIED_COLUMNS, *self.extra_keys,
+                                            F.col("consumption").alias("faithful_consumption"))
+        corrected = (self.corrected().where(F.col("swr_only") == "Y")
+                     .select(*links.CLASSIFIED_COLUMNS, *self.extra_keys,
+                             F.col("consumption").alias("corrected_consumption")))
+        ident = [*links.CLASSIFIED_COLUMNS, *self.extra_keys]
+        cond = None
+        for c in ident:
+            term = faithful[c].eqNullSafe(corrected[c])
+            cond = term if cond is None else cond & term
+        both = faithful.join(corrected, cond).select(*[faithful[c] for c in ident], "faithful_consumption",
+                                                     "corrected_consumption")
+        accounts = services.water_accounts(self.water, self.keys).where(all_present(self.keys))
+        other_years = (self.tables.winter_averages
+                       .where(~F.coalesce(usage.in_year(F.col("effective_date"), p.year_start, p.year_end), F.lit(False)))
+                       .select(*ACCOUNT).distinct().withColumn("old_winter", F.lit(1)))
+        start = F.lit(dt.datetime.combine(p.year_start, dt.time())).cast("timestamp_ntz")
+        newest = (self.tables.meter_reads.where(F.col("read_dt").isNotNull()).groupBy(*ACCOUNT)
+                  .agg(F.max("read_dt").alias("newest"))
+                  .select(*ACCOUNT, (F.col("newest") < start).cast("int").alias("stale")))
+        causes = (accounts.join(other_years, ACCOUNT, "left").join(newest, ACCOUNT, "left")
+                  .groupBy(*self.keys)
+                  .agg((F.max("n_rates") > 1).alias("parallel_rates"),
+                       F.coalesce(F.max("old_winter") == 1, F.lit(False)).alias("other_year_winters"),
+                       F.coalesce(F.max("stale") == 1, F.lit(False)).alias("stale_latest_read")))
+        out = both.join(causes, self.keys, "left")
+        return out.select(*links.CLASSIFIED_COLUMNS, "faithful_consumption", "corrected_consumption",
+                          (F.col("faithful_consumption") - F.col("corrected_consumption")).cast(TOTAL).alias("difference"),
+                          *[F.coalesce(c, F.lit(False)).alias(c)
+                            for c in ("parallel_rates", "other_year_winters", "stale_latest_read")])
+
+
 def report_columns(df: DataFrame) -> DataFrame:
     return df.select(*REPORT_COLUMNS)
 
 
+def display_order(df: DataFrame) -> DataFrame:
+    """The report sorted for reading: by cycle, unit type and account number."""
+    return df.orderBy("cycle", "unit_type", "acct_num", "serv_code")
+
+
+def correction_impact(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Sewer-only rows with faithful and corrected consumption and the causes of their difference."""
+    return ReportStages(tables, params).correction_impact()
+
+
 def sewer_only_report(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
     """The flagship report: sewer-only accounts, their linked water accounts and the consumption to bill.
 

@@ -76,3 +76,23 @@ def test_normalized_report_links_address_variants(spark):
     got = {(r.acct_num, r.serv_code): (r.linked_wtr_accts, r.consumption) for r in df.collect()}
     assert got[("000008-001", "SW1")] == ("000009-001", Decimal("7.00"))
     assert got[("000001-001", "SW1")] == ("000002-001", Decimal("28.00"))
+
+
+def test_correction_impact_explains_the_gap(spark):
+    rows = {(r.acct_num, r.serv_code): r for r in report.correction_impact(golden_tables(spark)).collect()}
+    alder = rows[("000001-001", "SW1")]
+    assert (alder.faithful_consumption, alder.corrected_consumption, alder.difference) == (
+        Decimal("28.00"), Decimal("8.00"), Decimal("20.00"))
+    assert alder.parallel_rates and alder.other_year_winters
+    birch = rows[("000003-001", "SF1")]
+    assert birch.difference == Decimal("-3.00") and birch.stale_latest_read and not birch.parallel_rates
+    assert len(rows) == 9
+
+
+def test_account_trace_counts_each_stage(spark):
+    from rillbill.plans.audits import account_trace
+    got = {r.stage: r.n_rows for r in account_trace(golden_tables(spark), "000004-001").collect()}
+    assert len(got) == 11
+    assert got["water_services"] == 1 and got["sewer_services"] == 0
+    assert got["water_meter_history"] == 4 and got["latest_meter_reads"] == 2
+    assert set(account_trace(golden_tables(spark), "no such account").toPandas()["n_rows"]) == {0}
