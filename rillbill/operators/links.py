@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillbill.functions.classify import billing_type, unit_type
-from rillbill.operators.services import ACCOUNT, all_present
+from rillbill.operators.services import ACCOUNT, all_present, water_accounts
 
 LINK_COLUMNS = ["acct_num", "cycle", "st_category", "serv_addr", "city", "state", "zip", "serv_code",
                 "solo", "swr_only", "linked_wtr_accts"]
@@ -17,11 +17,10 @@ CLASSIFIED_COLUMNS = ["acct_num", "cycle", "st_category", "serv_addr", "city", "
 def water_accounts_by_address(water: DataFrame, keys: list[str]) -> DataFrame:
     """The distinct water accounts at each address, sorted, as an array and as a count.
 
-    The distinct pairs are reduced map-side before the shuffle, so a hot address costs one list, never a
-    fan-out; the whole list is kept.
+    Built from the per-account water frame, whose aggregate is shared with the other consumers of the
+    water rows; a hot address costs one list, never a fan-out, and the whole list is kept.
     """
-    pairs = (water.where(all_present(["acct_num", *keys]))
-             .select(*keys, "acct_num").distinct())
+    pairs = water_accounts(water, keys).where(all_present(keys)).select(*keys, "acct_num")
     return pairs.groupBy(*keys).agg(
         F.array_sort(F.collect_list("acct_num")).alias("linked_accts"),
         F.count(F.lit(1)).alias("n_accounts"),
@@ -35,8 +34,7 @@ def sewer_water_links(sewer: DataFrame, water: DataFrame, keys: list[str]) -> Da
     linked_wtr_accts is the account itself when solo, else the water accounts at the address, else NULL.
     Repeated sewer rows stay repeated.
     """
-    own = (water.where(F.col("acct_num").isNotNull()).select(*ACCOUNT).distinct()
-           .withColumn("has_water", F.lit(True)))
+    own = water_accounts(water, keys).select(*ACCOUNT).distinct().withColumn("has_water", F.lit(True))
     linked = water_accounts_by_address(water, keys).select(*keys, "linked_accts")
     rows = sewer.join(own, ACCOUNT, "left").join(linked, keys, "left")
     solo = F.when(F.col("has_water") & F.col("acct_num").isNotNull(), F.col("acct_num"))

@@ -97,7 +97,10 @@ def water_accounts(water: DataFrame, keys: list[str]) -> DataFrame:
 
     An account has one lot and one cycle, so its address keys are single-valued. Totals that the report
     takes over water rate rows equal per-account totals multiplied by `n_rates`, without the fan-out.
+    The filter on `n_rates` (always true) keeps the rate count from being pruned, so every consumer of
+    this frame plans the same aggregate and Spark reuses its shuffle instead of recomputing the water rows.
     """
     return (water.where(F.col("acct_num").isNotNull())
             .groupBy(*ACCOUNT, "acct_num", "serv_addr", *keys)
-            .agg(F.count(F.lit(1)).alias("n_rates")))
+            .agg(F.count(F.lit(1)).alias("n_rates"))
+            .where(F.col("n_rates") > 0))

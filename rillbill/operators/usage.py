@@ -68,7 +68,7 @@ def latest_meter_reads(water: DataFrame, meter_reads: DataFrame) -> DataFrame:
     The latest read is a per-account property, so it is found over all reads first (a small result) and
     only then restricted to water accounts: the large read history is never shuffled.
     """
-    accounts = water.where(F.col("acct_num").isNotNull()).select(*ACCOUNT, "acct_num", "serv_addr").distinct()
+    accounts = water_accounts(water, ["addr_key"]).select(*ACCOUNT, "acct_num", "serv_addr")
     return account_latest_reads(meter_reads).join(accounts, ACCOUNT)
 
 

@@ -142,7 +142,7 @@ class ReportStages:
         flow = usage.billing_year_flow(self.tables.meter_reads, p.year_start, p.year_end)
         winter = (usage.billing_year_winter_average(self.tables.winter_averages, p.year_start, p.year_end)
                   .select(*ACCOUNT, F.col("winter_average").alias("winter_value")))
-        per_account = (self.water.where(F.col("acct_num").isNotNull()).select(*ACCOUNT, *self.keys).distinct()
+        per_account = (services.water_accounts(self.water, self.keys).select(*ACCOUNT, *self.keys)
                        .join(flow, ACCOUNT, "left").join(winter, ACCOUNT, "left"))
         at_address = (per_account.where(all_present(self.keys)).groupBy(*self.keys)
                       .agg(F.sum("flow").alias("addr_flow"), F.sum("winter_value").alias("addr_winter")))
