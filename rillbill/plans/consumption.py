@@ -23,14 +23,19 @@ TOTAL = usage.TOTAL
 def monthly_totals(meter_reads: DataFrame) -> DataFrame:
     """Per account and calendar month of read_dt: total consumption, reads and distinct meters.
 
-    The dedup shuffles on all columns, which spreads a hot account evenly; the monthly aggregate that
-    follows merges map-side, so it ships one row per account-month per task.
+    The reads are shuffled once, on (account, meter): that co-locates exact repeats for the dedup and
+    every meter's month for the per-meter totals, so both run without another exchange, and it spreads
+    an account with many meters over many tasks. The monthly totals over meters then merge map-side.
     """
-    reads = meter_reads.where(F.col("read_dt").isNotNull()).distinct()
-    return (reads.groupBy(*ACCOUNT, F.year("read_dt").alias("year"), F.month("read_dt").alias("month"))
-            .agg(F.sum("consumption").cast(TOTAL).alias("total"),
-                 F.count(F.lit(1)).alias("n_reads"),
-                 F.count_distinct("ub_meter_con_id").alias("n_meters")))
+    reads = (meter_reads.where(F.col("read_dt").isNotNull())
+             .repartition(*ACCOUNT, "ub_meter_con_id").distinct())
+    year, month = F.year("read_dt").alias("year"), F.month("read_dt").alias("month")
+    per_meter = (reads.groupBy(*ACCOUNT, year, month, "ub_meter_con_id")
+                 .agg(F.sum("consumption").alias("meter_total"), F.count(F.lit(1)).alias("meter_reads")))
+    return (per_meter.groupBy(*ACCOUNT, "year", "month")
+            .agg(F.sum("meter_total").cast(TOTAL).alias("total"),
+                 F.sum("meter_reads").cast("bigint").alias("n_reads"),
+                 F.count(F.lit(1)).alias("n_meters")))
 
 
 def account_monthly_consumption(tables: BillingTables) -> DataFrame:
