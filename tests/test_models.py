@@ -68,3 +68,31 @@ def test_forecast_repeats_a_flat_season(spark):
     tables = golden_tables(spark).replace(meter_reads=spark.createDataFrame(reads, METER_READS))
     got = {(r.year, r.month): (r.forecast, r.method) for r in models.consumption_forecast(tables).collect()}
     assert got == {(2024, 1): (1.0, "SEASONAL"), (2024, 2): (2.0, "SEASONAL"), (2024, 3): (3.0, "SEASONAL")}
+
+
+def test_usage_quantiles_within_two_percent_of_exact(spark, data_dir):
+    from rillbill.plans import approx, consumption
+    from rillbill.functions.classify import unit_type
+    tables = load_tables(spark, f"{data_dir}/sf0.01")
+    got = {r.unit_type: r for r in approx.approx_usage_quantiles(tables).collect()}
+    rows = (consumption.monthly_totals(tables.meter_reads).where("year = 2023 AND total IS NOT NULL")
+            .join(tables.accounts.select("cust_no", "cust_sequence", "lot_no"), ["cust_no", "cust_sequence"])
+            .join(tables.lots.select("lot_no", unit_type(F.col("misc_2")).alias("unit_type")), "lot_no")
+            .select("unit_type", F.col("total").cast("double").alias("t")).toPandas())
+    for unit, group in rows.groupby("unit_type", dropna=False):
+        values = sorted(group["t"])
+        row = got[None if unit != unit else unit]
+        assert row.n_months == len(values)
+        for q, est in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            exact = next(v for i, v in enumerate(values) if i + 1 >= q * len(values))
+            assert abs(est - exact) <= 0.02 * abs(exact) + 1e-9
+
+
+def test_sample_is_a_reproducible_subset(spark):
+    from rillbill.plans.audits import sampled_rows
+    rows = spark.range(20000).withColumn("v", F.col("id") % 7)
+    a = {tuple(r) for r in sampled_rows(rows, 0.05, 7).collect()}
+    b = {tuple(r) for r in sampled_rows(rows.repartition(13), 0.05, 7).collect()}
+    assert a == b
+    assert abs(len(a) - 1000) <= 3 * (20000 * 0.05 * 0.95) ** 0.5 + 1
+    assert a != {tuple(r) for r in sampled_rows(rows, 0.05, 8).collect()}
