@@ -88,9 +88,9 @@ class ReportStages:
         cond = wanted
         for k in self.keys:
             cond = cond & (rows[k] == at_address[f"_w_{k}"])
+        # Classified rows are distinct and so are the address values, so every pair is already distinct.
         return (rows.join(at_address, cond, "left")
-                .select(*rows.columns, F.col("winter_average").alias("winter_avg"))
-                .distinct())
+                .select(*rows.columns, F.col("winter_average").alias("winter_avg")))
 
     @cached_property
     def own_monthly_flow(self) -> DataFrame:
@@ -113,8 +113,10 @@ class ReportStages:
         consumption = (F.when(F.col("swr_only") == "Y", F.col("address_total"))
                        .when(F.col("billing_type") == WINTER_AVERAGE, F.col("winter_avg"))
                        .when(F.col("billing_type") == MONTHLY_FLOW, F.col("cons_to_use")))
-        return joined.select(*links.CLASSIFIED_COLUMNS, *self.extra_keys,
-                             consumption.cast(TOTAL).alias("consumption")).distinct()
+        out = joined.select(*links.CLASSIFIED_COLUMNS, *self.extra_keys, consumption.cast(TOTAL).alias("consumption"))
+        # Each own-flow row keeps at most one of winter_avg and cons_to_use, so the rows stay distinct once
+        # those are folded into consumption, as long as every match key is a function of the reported row.
+        return out.distinct() if "norm_key" in self.keys else out
 
     @property
     def extra_keys(self) -> list[str]:
