@@ -94,7 +94,8 @@ def predict_unit_type(model, lots: DataFrame) -> DataFrame:
 
 def unit_type_classifier(tables: BillingTables) -> DataFrame:
     """Predicted unit type of premises whose category gives none, from their consumption pattern."""
-    lots = labelled_lots(tables).cache()
+    # Fitting reads the features several times; a reliable checkpoint computes them once.
+    lots = labelled_lots(tables).checkpoint()
     model = fit_unit_type_model(lots.where(F.col("label").isNotNull()))
     return predict_unit_type(model, lots.where(F.col("unit_type").isNull()))
 
@@ -106,6 +107,7 @@ def unit_type_holdout_accuracy(tables: BillingTables, fraction: float = 0.2, see
     model = fit_unit_type_model(lots.where(~F.col("held_out")))
     scored = predict_unit_type(model, lots.where(F.col("held_out"))).join(lots.select("lot_no", "unit_type"), "lot_no")
     row = scored.agg(F.avg((F.col("predicted_unit_type") == F.col("unit_type")).cast("double"))).first()
+    lots.unpersist()
     return float(row[0]) if row[0] is not None else float("nan")
 
 
@@ -142,7 +144,7 @@ def winter_estimator_inputs(tables: BillingTables, params: ReportParams) -> Data
 def winter_average_estimator(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Estimated billing-year winter average of residential water accounts that have winter reads but no
     stored average: the mean winter read scaled by the ratio learned from accounts that have both."""
-    inputs = winter_estimator_inputs(tables, params).cache()
+    inputs = winter_estimator_inputs(tables, params).checkpoint()
     k = winter_ratio(inputs.where(F.col("target").isNotNull()))
     water = (services.water_services(tables, params.cycles)
              .where((unit_type(F.col("st_category")) == RESIDENTIAL) & F.col("acct_num").isNotNull())
@@ -160,6 +162,7 @@ def winter_estimator_holdout_error(tables: BillingTables, params: ReportParams =
     test = both.where(F.col("held_out") & (F.col("target") > 0))
     err = F.abs(F.greatest(F.col("per_read") * F.lit(k), F.lit(0.0)) - F.col("target")) / F.col("target")
     row = test.agg(F.percentile_approx(err, 0.5, 10000)).first()
+    both.unpersist()
     return float(row[0]) if row[0] is not None else float("nan")
 
 
