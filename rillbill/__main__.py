@@ -10,12 +10,12 @@ earlier run with the same parameters; other jobs' rows are written as a Parquet
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from rillbill import jobs, sinks
+from rillbill.params import parse_date
 
 
 def job_names() -> list[str]:
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for the five tables")
     parser.add_argument("--output", help="folder to write the rows to")
     parser.add_argument("--cycles", help="comma-separated billing cycles, e.g. 4,5,6")
-    parser.add_argument("--billing-date", type=dt.date.fromisoformat)
+    parser.add_argument("--billing-date", type=parse_date, help="2024-09-01 or 09/01/2024")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 

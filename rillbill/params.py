@@ -17,6 +17,14 @@ WATER_PREFIXES: tuple[str, ...] = ("WA", "WB", "WF")
 DEFAULT_ZERO_USAGE = 5
 
 
+def parse_date(text: str) -> dt.date:
+    """A date written as 2024-09-01 or, month first as billing staff write it, 09/01/2024."""
+    text = text.strip()
+    if "/" in text:
+        return dt.datetime.strptime(text, "%m/%d/%Y").date()
+    return dt.date.fromisoformat(text)
+
+
 @dataclass(frozen=True)
 class ReportParams:
     """Parameters of one report run.
@@ -40,7 +48,7 @@ class ReportParams:
     def __post_init__(self) -> None:
         object.__setattr__(self, "cycles", tuple(int(c) for c in self.cycles))
         if isinstance(self.billing_date, str):
-            object.__setattr__(self, "billing_date", dt.date.fromisoformat(self.billing_date))
+            object.__setattr__(self, "billing_date", parse_date(self.billing_date))
         if self.match_on not in ("addr_key", "norm_key"):
             raise ValueError(f"match_on must be addr_key or norm_key, not {self.match_on!r}")
 

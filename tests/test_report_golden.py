@@ -96,3 +96,7 @@ def test_account_trace_counts_each_stage(spark):
     assert got["water_services"] == 1 and got["sewer_services"] == 0
     assert got["water_meter_history"] == 4 and got["latest_meter_reads"] == 2
     assert set(account_trace(golden_tables(spark), "no such account").toPandas()["n_rows"]) == {0}
+
+
+def test_billing_date_accepts_month_first_text():
+    assert ReportParams(billing_date="09/01/2024").billing_date == ReportParams().billing_date
