@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillbill import sinks
-from rillbill.sources.schemas import KEY_COLUMNS, SCHEMAS
+from rillbill.sources.schemas import KEY_COLUMNS
 from rillbill.sources.tables import BillingTables, load_tables
 
 LOAD_COLUMNS = ["table_name", "rows_read", "repeated_rows", "null_key_rows", "orphan_rows"]
@@ -66,4 +66,4 @@ def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return load_report(tables)
 
 
-__all__ = ["LOAD_COLUMNS", "SCHEMAS", "billing_tables_load", "load_report", "table_profile"]
+__all__ = ["LOAD_COLUMNS", "billing_tables_load", "load_report", "table_profile"]
