@@ -3,7 +3,9 @@
 Reads are joined to the static accounts for their cycle and aggregated by calendar month of the read
 time. The watermark trails the newest read month by the allowance; once it passes a month, that month's
 totals are final and are appended to the output exactly once (file sink with its own commit log). Reads
-arriving after their month closed are dropped by the watermark, as the allowance intends.
+arriving after their month closed are dropped by the watermark, as the allowance intends. Spark judges
+lateness against the watermark of the batch before, so a read arriving in the very batch that closes
+its month still counts.
 """
 
 from __future__ import annotations

@@ -96,3 +96,21 @@ def test_sample_is_a_reproducible_subset(spark):
     assert a == b
     assert abs(len(a) - 1000) <= 3 * (20000 * 0.05 * 0.95) ** 0.5 + 1
     assert a != {tuple(r) for r in sampled_rows(rows, 0.05, 8).collect()}
+
+
+def test_winter_recompute_matches_a_hand_count(spark):
+    # An invented account with two meters read through one winter, and one stored average.
+    reads = []
+    for meter, values in ((41, (10, 12, 14, 16, 30)), (42, (2, 2, 2, 2, 90))):
+        for (y, m), v in zip(((2023, 12), (2024, 1), (2024, 2), (2024, 3), (2024, 4)), values):
+            when = dt.datetime(y, m, 5)
+            reads.append((4, 1, meter, when, m, y, Decimal(v).quantize(Decimal("0.01")), None, "A", None, when))
+    reads.append(reads[0])  # an exact repeat counts once
+    winters = [(4, 1, Decimal("7.50"), dt.date(2024, 7, 1)), (4, 1, Decimal("3.00"), dt.date(2019, 7, 1))]
+    from rillbill.sources.schemas import WINTER_AVERAGES
+    tables = golden_tables(spark).replace(meter_reads=spark.createDataFrame(reads, METER_READS),
+                                          winter_averages=spark.createDataFrame(winters, WINTER_AVERAGES))
+    got = {r.effective_date.year: r for r in models.winter_average_recompute(tables).collect()}
+    assert got[2024].recomputed_average == 7.5 and got[2024].n_winter_reads == 8
+    assert got[2024].difference == 0.0
+    assert got[2019].recomputed_average is None and got[2019].n_winter_reads == 0

@@ -95,3 +95,15 @@ def test_address_variant_groups_finds_spellings(spark):
     assert "20 N BIRCH AVE" not in rows
     assert rows["30 CEDAR BLVD"] == (2, 2, ["30  Cedar Blvd", "30  Cedar Boulevard"])
     assert all(v[0] >= 2 for v in rows.values())
+
+
+def test_premise_groups_match_brute_force_on_tables(spark, data_dir):
+    tables = load_tables(spark, f"{data_dir}/sf0.01")
+    got = {(r.cust_no, r.cust_sequence): ((r.group_cust_no, r.group_cust_sequence), r.group_size)
+           for r in premises.premise_groups(tables).collect()}
+    accts = [(r.cust_no, r.cust_sequence, r.lot_no) for r in tables.accounts.collect()]
+    norm = {r.lot_no: r.norm_key for r in normalized_address_keys(tables).collect()}
+    edges = [((a[0], a[1]), (b[0], b[1])) for a, b in itertools.combinations(accts, 2)
+             if a[0] == b[0] or (a[2] is not None and a[2] == b[2])
+             or (norm.get(a[2]) is not None and norm.get(a[2]) == norm.get(b[2]))]
+    assert got == components([(a[0], a[1]) for a in accts], edges)

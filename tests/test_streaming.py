@@ -110,3 +110,22 @@ def test_meter_history_upsert_after_restart(spark):
     assert job.rejects().count() == 1
     merged = {(r.ub_meter_con_id, r.read_dt): r.consumption for r in got.collect()}
     assert merged[(51, day(2023, 11, 15))] == Decimal("4.00")
+
+
+def test_monthly_windows_close_after_the_allowance(spark):
+    from rillbill.streaming import windows
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    write_tables(spark, f"{root}/tables")
+    # Invented reads of account 4 (cycle 5): January twice, then March, then May, which closes January
+    # and March under a 30-day allowance, then a late January read that must not reopen January.
+    files = [[read(4, 41, day(2024, 1, 15), 10, day(2024, 1, 16)), read(4, 42, day(2024, 1, 20), 5, day(2024, 1, 21))],
+             [read(4, 41, day(2024, 3, 15), 7, day(2024, 3, 16))],
+             [read(4, 41, day(2024, 5, 15), 1, day(2024, 5, 16))],
+             [read(4, 41, day(2024, 1, 25), 100, day(2024, 5, 20))]]
+    land(spark, f"{root}/landing", files)
+    out = windows.monthly_usage_windows_stream(spark, f"{root}/tables", f"{root}/landing", f"{root}/out",
+                                               f"{root}/ckpt", allowance="30 days")
+    rows = {(r.year, r.month, r.billing_cycle): (r.total, r.n_reads) for r in out.collect()}
+    assert rows[(2024, 1, 5)] == (Decimal("15.00"), 2)
+    assert rows[(2024, 3, 5)] == (Decimal("7.00"), 1)
+    assert (2024, 5, 5) not in rows
