@@ -92,24 +92,28 @@ def sewer_only_report_per_cycle(spark: SparkSession, tables_dir: str, run_cycles
 
 def shared_sewer_report(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
                         billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """Report rows marked where several sewer accounts or codes at one address repeat one total."""
     return audits.shared_sewer_report(report.sewer_only_report(load_tables(spark, tables_dir),
                                                                _params(cycles, billing_date)))
 
 
 def shared_sewer_addresses(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
                            billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """Addresses where the report repeats one total over several sewer accounts or rate codes."""
     return audits.shared_sewer_addresses(report.sewer_only_report(load_tables(spark, tables_dir),
                                                                   _params(cycles, billing_date)))
 
 
 def sampled_report_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.05, seed: int = 7,
                         cycles=DEFAULT_CYCLES, billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """A reproducible random sample of report rows for manual spot checks."""
     rows = report.sewer_only_report(load_tables(spark, tables_dir), _params(cycles, billing_date))
     return audits.sampled_rows(rows, fraction, seed)
 
 
 def account_trace(spark: SparkSession, tables_dir: str, acct_num: str = "000100-001", cycles=DEFAULT_CYCLES,
                   billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """How many rows one account has at each stage of the report."""
     return audits.account_trace(load_tables(spark, tables_dir), acct_num, _params(cycles, billing_date))
 
 
@@ -180,21 +184,25 @@ def meter_read_validation(spark: SparkSession, tables_dir: str, clean_output: st
 
 
 def read_completeness_by_cycle(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 8) -> DataFrame:
+    """Per billing cycle, the share of active water accounts read in the given month."""
     return audits.read_completeness_by_cycle(load_tables(spark, tables_dir), year, month)
 
 
 def address_lookup(spark: SparkSession, tables_dir: str, prefix: str = "2400  QUARRY",
                    cycles=DEFAULT_CYCLES) -> DataFrame:
+    """Sewer and water service rows whose address starts with the prefix, ignoring case."""
     return audits.address_lookup(load_tables(spark, tables_dir), prefix, _params(cycles, DEFAULT_BILLING_DATE))
 
 
 def period_reads(spark: SparkSession, tables_dir: str, reading_year: int = 2024, reading_period: int = 7,
                  account: tuple[int, int] | None = None) -> DataFrame:
+    """Every read of one stored billing period, optionally of one account."""
     return audits.period_reads(load_tables(spark, tables_dir), reading_year, reading_period, account)
 
 
 def winter_average_lookup(spark: SparkSession, tables_dir: str, account: tuple[int, int] | None = None,
                           year: int | None = 2024, month: int | None = 7) -> DataFrame:
+    """Winter averages by account, effective year and effective month."""
     return audits.winter_average_lookup(load_tables(spark, tables_dir), account, year, month)
 
 
@@ -212,18 +220,22 @@ approx_accounts_per_address = _stage(approx.approx_accounts_per_address, False)
 
 
 def address_monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption per service address and calendar month, over all its accounts and occupants."""
     return consumption.address_monthly_consumption(load_tables(spark, tables_dir))
 
 
 def top_water_users_by_cycle(spark: SparkSession, tables_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
+    """The k largest consumers of each billing cycle in a year, ties at the cut kept."""
     return consumption.top_water_users_by_cycle(load_tables(spark, tables_dir), year, k)
 
 
 def approx_heavy_addresses(spark: SparkSession, tables_dir: str, year: int = 2023, k: int = 20) -> DataFrame:
+    """The k service addresses with the largest metered consumption in a year."""
     return approx.approx_heavy_addresses(load_tables(spark, tables_dir), year, k)
 
 
 def approx_usage_quantiles(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    """Median and high percentiles of monthly account consumption per unit type."""
     return approx.approx_usage_quantiles(load_tables(spark, tables_dir), year)
 
 
@@ -256,6 +268,7 @@ read_anomaly_scores = _stage(models.read_anomaly_scores, False)
 
 
 def consumption_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    """Each account's consumption forecast for the calendar months after its last read."""
     return models.consumption_forecast(load_tables(spark, tables_dir), horizon)
 
 

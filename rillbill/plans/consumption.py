@@ -39,6 +39,7 @@ def monthly_totals(meter_reads: DataFrame) -> DataFrame:
 
 
 def account_monthly_consumption(tables: BillingTables) -> DataFrame:
+    """Each account's consumption per calendar month of the read date, exact repeats counted once."""
     return monthly_totals(tables.meter_reads)
 
 

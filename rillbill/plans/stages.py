@@ -42,10 +42,12 @@ def premises_unit_types(tables: BillingTables) -> DataFrame:
 
 
 def sewer_services(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Open sewer rates of active accounts in the cycles, with the lot's address and category."""
     return services.sewer_services(tables, params.cycles).select(*SERVICE_COLUMNS)
 
 
 def water_services(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Open water rates of active accounts in the cycles on lots that are not irrigation-only."""
     return services.water_services(tables, params.cycles).select(*SERVICE_COLUMNS)
 
 
@@ -57,20 +59,24 @@ def water_accounts_by_address(tables: BillingTables, params: ReportParams = Repo
 
 
 def sewer_water_links(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Each active sewer rate with its linked water accounts and its sewer-only flag."""
     return ReportStages(tables, params).links.select(*links.LINK_COLUMNS)
 
 
 def classified_sewer_accounts(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Distinct sewer links with the unit type and billing type their premises category gives."""
     return ReportStages(tables, params).classified.select(*links.CLASSIFIED_COLUMNS)
 
 
 def water_winter_history(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Every winter average on file, all years, paired with each active water rate row of its account."""
     water = services.water_services(tables, params.cycles)
     return (usage.water_winter_history(water, tables.winter_averages)
             .select("acct_num", "serv_addr", "winter_average", "effective_date"))
 
 
 def water_meter_history(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Every meter read on file paired with each active water rate row of its account."""
     water = services.water_services(tables, params.cycles)
     return (usage.water_meter_history(water, tables.meter_reads)
             .select("acct_num", "consumption", "reading_period", "reading_year", "read_dt",
@@ -78,31 +84,38 @@ def water_meter_history(tables: BillingTables, params: ReportParams = ReportPara
 
 
 def latest_meter_reads(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Each water account's reads at its latest read time over the whole history, ties kept."""
     water = services.water_services(tables, params.cycles)
     return (usage.latest_meter_reads(water, tables.meter_reads)
             .select("acct_num", "consumption", "reading_period", "reading_year", "read_dt", "serv_addr"))
 
 
 def own_winter_average(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Classified rows; residential accounts with water service get the billing-year winter averages at
+    their address."""
     return ReportStages(tables, params).own_winter_average.select(*links.CLASSIFIED_COLUMNS, "winter_avg")
 
 
 def own_monthly_flow(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Own-winter rows; non-residential accounts with water service get their own latest read values."""
     return ReportStages(tables, params).own_monthly_flow.select(*links.CLASSIFIED_COLUMNS, "winter_avg",
                                                                 "cons_to_use")
 
 
 def address_monthly_flow(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Latest read consumption summed over the water rate rows at each address."""
     water = services.water_services(tables, params.cycles)
     return usage.address_monthly_flow(water, tables.meter_reads, ["addr_key"])
 
 
 def address_winter_total(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Every winter average on file, all years, summed over the water rate rows at each address."""
     water = services.water_services(tables, params.cycles)
     return usage.address_winter_total(water, tables.winter_averages, ["addr_key"])
 
 
 def billing_year_winter_average(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Each account's one winter average of the billing year: the latest, the larger on a tie."""
     return usage.billing_year_winter_average(tables.winter_averages, params.year_start, params.year_end)
 
 
