@@ -75,4 +75,5 @@ class ReportParams:
     def run_key(self) -> str:
         """Stable text naming this parameter set, used to replace an earlier run's output."""
         cycles = "-".join(str(c) for c in self.cycles)
-        return f"cycles={cycles};date={self.billing_date.isoformat()};match={self.match_on}"
+        return (f"cycles={cycles};date={self.billing_date.isoformat()};match={self.match_on};"
+                f"zero_usage={self.zero_usage}")
