@@ -133,25 +133,27 @@ class LatestReadsJob:
 
 
 def latest_read_stream(spark: SparkSession, tables_dir: str, landing_dir: str, output_dir: str,
-                       checkpoint_dir: str, cycles=ReportParams().cycles, files_per_batch: int | None = 1) -> DataFrame:
+                       checkpoint_dir: str, cycles=ReportParams().cycles, files_per_batch: int | None = 1,
+                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Each water account's latest meter reads over every read that has arrived."""
-    job = LatestReadsJob(spark, tables_dir, output_dir, ReportParams(cycles=cycles))
+    job = LatestReadsJob(spark, tables_dir, output_dir, ReportParams(cycles=cycles), n_buckets)
     job.run(landing_dir, checkpoint_dir, files_per_batch)
     return job.latest.read().select(*LATEST_COLUMNS)
 
 
 def address_flow_stream(spark: SparkSession, tables_dir: str, landing_dir: str, output_dir: str,
-                        checkpoint_dir: str, cycles=ReportParams().cycles, files_per_batch: int | None = 1) -> DataFrame:
+                        checkpoint_dir: str, cycles=ReportParams().cycles, files_per_batch: int | None = 1,
+                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per-address monthly flow totals of the report over every read that has arrived."""
-    job = LatestReadsJob(spark, tables_dir, output_dir, ReportParams(cycles=cycles))
+    job = LatestReadsJob(spark, tables_dir, output_dir, ReportParams(cycles=cycles), n_buckets)
     job.run(landing_dir, checkpoint_dir, files_per_batch)
     return job.totals.read()
 
 
 def sewer_only_report_incremental(spark: SparkSession, tables_dir: str, landing_dir: str, output_dir: str,
                                   checkpoint_dir: str, params: ReportParams = ReportParams(),
-                                  files_per_batch: int | None = 1) -> DataFrame:
+                                  files_per_batch: int | None = 1, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The sewer-only report over every read that has arrived, updated address by address."""
-    job = LatestReadsJob(spark, tables_dir, output_dir, params, with_report=True)
+    job = LatestReadsJob(spark, tables_dir, output_dir, params, n_buckets, with_report=True)
     job.run(landing_dir, checkpoint_dir, files_per_batch)
     return job.report.read().select(*REPORT_COLUMNS)

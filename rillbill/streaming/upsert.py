@@ -53,9 +53,9 @@ class MeterHistoryUpsert:
 
 
 def meter_history_upsert(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = 1, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The read-history table after merging every read file that arrived."""
-    job = MeterHistoryUpsert(spark, output_dir)
+    job = MeterHistoryUpsert(spark, output_dir, n_buckets)
     stream = read_meter_stream(spark, landing_dir, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(job.process_batch), checkpoint_dir)
     return job.history.read().select(*[f.name for f in METER_READS.fields])
