@@ -27,9 +27,15 @@ def all_present(columns: list[str]) -> F.Column:
     return cond
 
 
-def lot_addresses(lots: DataFrame) -> DataFrame:
-    """Lots with their one-line service address, trimmed city, state and zip, and both address keys."""
+def lot_addresses(lots: DataFrame, normalized: bool = True) -> DataFrame:
+    """Lots with their one-line service address, trimmed city, state and zip, and both address keys.
+
+    With `normalized` false the normalized key is a NULL placeholder, which spares building its
+    expression where no caller matches on it.
+    """
     serv_addr = service_address(F.col("street_number"), F.col("street_directional"), F.col("street_name"))
+    norm = (normalized_key(F.col("street_number"), F.col("street_directional"), F.col("street_name"))
+            if normalized else F.lit(None).cast("string"))
     return lots.select(
         "lot_no",
         serv_addr.alias("serv_addr"),
@@ -37,7 +43,7 @@ def lot_addresses(lots: DataFrame) -> DataFrame:
         F.trim("state").alias("state"),
         F.trim("zip").alias("zip"),
         address_key(serv_addr).alias("addr_key"),
-        normalized_key(F.col("street_number"), F.col("street_directional"), F.col("street_name")).alias("norm_key"),
+        norm.alias("norm_key"),
         "misc_2",
         "misc_16",
     )
@@ -56,7 +62,7 @@ def active_accounts(accounts: DataFrame, cycles: Iterable[int]) -> DataFrame:
 
 
 def active_services(tables: BillingTables, cycles: Iterable[int], prefixes: Iterable[str],
-                    lot_filter=None) -> DataFrame:
+                    lot_filter=None, normalized: bool = True) -> DataFrame:
     """One row per open rate with a listed code prefix on an active account of the cycles, with lot details.
 
     Repeated rate rows stay repeated. Rows lacking a matching account or lot are dropped. Besides the
@@ -65,7 +71,7 @@ def active_services(tables: BillingTables, cycles: Iterable[int], prefixes: Iter
     rates = (tables.service_rates
              .where(F.col("rate_final_date").isNull() & code_in(F.col("service_code"), prefixes))
              .select(*ACCOUNT, "service_code"))
-    lots = lot_addresses(tables.lots)
+    lots = lot_addresses(tables.lots, normalized)
     if lot_filter is not None:
         lots = lots.where(lot_filter(lots))
     rows = rates.join(active_accounts(tables.accounts, cycles), ACCOUNT).join(lots, "lot_no")
@@ -79,17 +85,18 @@ def active_services(tables: BillingTables, cycles: Iterable[int], prefixes: Iter
     )
 
 
-def sewer_services(tables: BillingTables, cycles: Iterable[int]) -> DataFrame:
+def sewer_services(tables: BillingTables, cycles: Iterable[int], normalized: bool = True) -> DataFrame:
     """Open SB, SF and SW rates of active accounts in the cycles."""
-    return active_services(tables, cycles, SEWER_PREFIXES)
+    return active_services(tables, cycles, SEWER_PREFIXES, normalized=normalized)
 
 
-def water_services(tables: BillingTables, cycles: Iterable[int]) -> DataFrame:
+def water_services(tables: BillingTables, cycles: Iterable[int], normalized: bool = True) -> DataFrame:
     """Open WA, WB and WF rates of active accounts in the cycles, on lots that are not irrigation-only.
 
     A lot with a NULL use marker drops its water rows just as an irrigation lot does.
     """
-    return active_services(tables, cycles, WATER_PREFIXES, lambda lots: is_irrigation_free(lots["misc_16"]))
+    return active_services(tables, cycles, WATER_PREFIXES, lambda lots: is_irrigation_free(lots["misc_16"]),
+                           normalized)
 
 
 def water_accounts(water: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 DEFAULT_CYCLES: tuple[int, ...] = (4, 5, 6)
 DEFAULT_BILLING_DATE = dt.date(2024, 9, 1)
@@ -36,6 +36,7 @@ class ReportParams:
         "norm_key" (the normalized address, which reconciles spellings of one street).
     per_cycle: when true, rows only ever match within one billing cycle, as if the report had been
         run for each cycle on its own.
+    normalized_keys: carry each service row's normalized address key even when matching on addr_key.
     """
 
     cycles: tuple[int, ...] = DEFAULT_CYCLES
@@ -43,7 +44,7 @@ class ReportParams:
     zero_usage: int = DEFAULT_ZERO_USAGE
     match_on: str = "addr_key"
     per_cycle: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+    normalized_keys: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "cycles", tuple(int(c) for c in self.cycles))

@@ -228,7 +228,7 @@ def cross_cycle_links(tables: BillingTables, params: ReportParams = ReportParams
 
 def unlinked_sewer_accounts(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Why each sewer-only report row has no linked water account: first matching reason wins."""
-    stages = ReportStages(tables, params)
+    stages = ReportStages(tables, params.with_(normalized_keys=True))
     rows = (stages.links.where((F.col("swr_only") == "Y") & F.col("linked_wtr_accts").isNull())
             .select("acct_num", "cycle", "serv_code", "serv_addr", "addr_key", "norm_key").distinct())
     other = (services.water_services(tables, ALL_CYCLES).where(F.col("addr_key").isNotNull())

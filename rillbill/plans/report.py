@@ -45,13 +45,17 @@ class ReportStages:
     def keys(self) -> list[str]:
         return self.params.address_keys()
 
+    @property
+    def normalized(self) -> bool:
+        return self.params.match_on == "norm_key" or self.params.normalized_keys
+
     @cached_property
     def sewer(self) -> DataFrame:
-        return services.sewer_services(self.tables, self.params.cycles)
+        return services.sewer_services(self.tables, self.params.cycles, self.normalized)
 
     @cached_property
     def water(self) -> DataFrame:
-        return services.water_services(self.tables, self.params.cycles)
+        return services.water_services(self.tables, self.params.cycles, self.normalized)
 
     @cached_property
     def links(self) -> DataFrame:
