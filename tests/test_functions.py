@@ -63,3 +63,28 @@ def test_service_address_and_unit_type(spark):
                                 ("30", None, "Dune Rd", "Industrial Park")], "n string, d string, s string, c string")
     rows = df.select(service_address(F.col("n"), F.col("d"), F.col("s")).alias("a"), unit_type(F.col("c")).alias("u")).collect()
     assert [(r.a, r.u) for r in rows] == [("10  Alder St", "RESIDENTIAL"), ("20 N Birch", None), (None, "NON-RESIDENTIAL")]
+
+
+def expected_unit_type(category):
+    if category is None:
+        return None
+    text = category.upper()
+    if text.startswith(("COM", "IND", "INS")):
+        return "NON-RESIDENTIAL"
+    return "RESIDENTIAL" if "FAM" in text else None
+
+
+categories = st.one_of(st.none(), st.builds(
+    lambda pad, word, tail: pad + word + tail,
+    st.sampled_from(["", " ", "  "]),
+    st.sampled_from(["Commercial", "ind park", "INSTITUTIONAL", "single family", "Multi-Family", "vacant", "condo",
+                     "family com", "Ñame"]),
+    st.sampled_from(["", " FAM", "ily", "  "])))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(categories, min_size=1, max_size=40))
+def test_unit_type_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    got = [r.u for r in df.select(unit_type(F.col("c")).alias("u")).collect()]
+    assert got == [expected_unit_type(v) for v in values]
