@@ -65,3 +65,13 @@ def test_validation_writes_clean_and_quarantine_tables(spark, scratch):
         jobs.meter_read_validation(spark, tables, f"{scratch}/clean", f"{scratch}/quarantine").collect()
     clean = spark.read.parquet(f"{scratch}/clean")
     assert clean.count() == spark.read.parquet(f"{tables}/meter_reads.parquet").distinct().count()
+
+
+def test_command_line_writes_a_job(spark, scratch):
+    from rillbill.__main__ import main
+    tables = write_golden(spark, f"{scratch}/tables")
+    main(["cycle_summary", "--tables", tables, "--output", f"{scratch}/summary", "--cycles", "4,5,6",
+          "--billing-date", "09/01/2024"])
+    assert {r.cycle for r in spark.read.parquet(f"{scratch}/summary").collect()} == {4, 5, 6}
+    main(["sewer_only_report", "--tables", tables, "--output", f"{scratch}/report"])
+    assert spark.read.parquet(f"{scratch}/report").count() == 9
