@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rounds; the method needs O(log^2 n) rounds, far fewer in practice.
-MAX_ROUNDS = 64
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
@@ -46,22 +42,34 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
+def _state(edges: DataFrame) -> tuple[int, int]:
+    """Count and hash of an edge set, equal for equal sets in any order."""
+    row = edges.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("src", "dst")), F.lit(0))).first()
+    return row[0], row[1]
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest node of the connected component of every node that has an edge to another.
 
-    nodes: one column `node`; edges: columns `src`, `dst` of the same orderable type (numbers, text or
-    structs). Returns `node`, `component`. A node without edges is its own component.
+    edges: columns `src`, `dst` of the same orderable type (numbers, text or structs). Returns `node`,
+    `component`. The rounds go on until an edge set repeats, however many that takes.
     """
     current = _canonical(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        if nxt.count() == current.count() and nxt.exceptAll(current).isEmpty():
-            current = nxt
+    state = _state(current)
+    while state[0]:
+        current = _canonical(_small_star(_large_star(current))).checkpoint()
+        before, state = state, _state(current)
+        if state == before:
             break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    label = (_both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
-             .select(F.col("src").alias("node"), F.least("src", "m").alias("component")))
-    return (nodes.select("node").distinct().join(label, "node", "left")
+    return (_both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
+            .select(F.col("src").alias("node"), F.least("src", "m").alias("component")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its connected component.
+
+    nodes: one column `node`; edges: as for `component_labels`. Returns `node`, `component`. A node without
+    edges is its own component.
+    """
+    return (nodes.select("node").distinct().join(component_labels(edges), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
