@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillbill.llm.ngrams import document_frequencies, ngram_features
+from rillbill.llm.sampling import about
 from rillbill.llm.storage import stored
 
 UNDETERMINED = "und"
@@ -110,8 +111,7 @@ def fit_language(texts: DataFrame, max_texts: int = 6_000) -> LanguageModel:
                 "lang": batch["lang"], "features": pa.array([f.tobytes() for f, _ in found], pa.binary()),
                 "counts": pa.array([c.tobytes() for _, c in found], pa.binary())})
 
-    share = F.lit(1_000_000 * max_texts / max(total, 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("lang", "text")
+    chosen = known.where(about(max_texts, int(total), "doc_id")).select("lang", "text")
     sample = stored(chosen.mapInArrow(features, "lang string, features binary, counts binary"), "language-sample")
     found = sorted((row["lang"], bytes(row["features"]), bytes(row["counts"])) for row in sample.collect())
     found = [row for row in found if row[1]]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillbill.llm import bpe, language, simhash, toxicity
+from rillbill.llm import bpe, language, secrets, sharding, simhash, toxicity, warc
+from rillbill.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,56 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document.
+
+    Returns `doc_id`, the numbers `n_assign`, `n_access` and `n_hex` of secrets that are clear on their own,
+    `base_sha256` (digest of the list of those) and `spans`, the list of all, written kind:start:end and
+    joined by commas.
+    """
+    found = secrets.secret_spans(_table(spark, tables_dir, "documents"))
+    clear = F.filter("spans", lambda span: span["kind"].isin("assign", "access", "hex"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(clear), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page to compressed web archives and reads them back.
+
+    Returns `page_id`, `payload_bytes`, `payload_digest` (SHA-256), `record_type` (response or revisit),
+    `refers_to` (the page that a revisit repeats) and `problem`, null for a sound record.
+    """
+    folder = new_folder(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Shuffles all documents into training shards whose row counts differ by at most one.
+
+    Returns `doc_id`, `size` (bytes of the text plus 1), `text_crc32`, `law` ("rows": how shards are kept
+    equal), `shard`, `slot` (place in the shard) and `grown_shard`, null as shards move when one is added.
+    """
+    folder = new_folder(spark, "shards")
+    size = "coalesce(octet_length(text), 0) + 1"
+    sharding.write_shards(_table(spark, tables_dir, "documents"), folder, shards, "doc_id", size)
+    text = F.coalesce("row.text", F.lit(""))
+    return spark.read.parquet(folder).select(
+        F.col("row.doc_id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
+        "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillbill.llm.ngrams import Distinct, document_frequencies, ngram_features
+from rillbill.llm.sampling import about
 from rillbill.llm.storage import stored
 
 SIZES = (3, 4, 5)
 BITS = 18
 #: N-grams that are about as common in both classes say nothing and are left out.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 1.5
+#: N-grams in fewer sampled texts are left out too.
+LEAST_TEXTS = 4
 EPOCHS = 8
 RATE = 0.1
 
@@ -44,7 +47,7 @@ def _log_count_ratios(sample: DataFrame) -> np.ndarray:
     counts[found["label"], found["feature"]] = found["texts"]
     clean, toxic = (counts + 1) / (counts[:, -1:] + 2)
     ratios = np.log(toxic / clean)[:-1]
-    ratios[np.abs(ratios) < LEAST_RATIO] = 0
+    ratios[(np.abs(ratios) < LEAST_RATIO) | (counts.sum(axis=0)[:-1] < LEAST_TEXTS)] = 0
     return ratios
 
 
@@ -72,8 +75,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, max_texts: int = 12_000) -
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    share = max_texts / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+    chosen = known.where(about(max_texts, known.count(), "doc_id"))
     sample = stored(texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text"),
                     "toxicity-sample")
     ratios = _log_count_ratios(sample)
