@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillbill.llm import bpe, language, secrets, sharding, simhash, toxicity, warc
+from rillbill.llm import (bpe, embedding_duplicates, language, mixing, neighbours, secrets, sharding, simhash,
+                          toxicity, warc)
 from rillbill.llm.storage import new_folder
 
 
@@ -27,9 +28,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     model = toxicity.fit_toxicity(documents, labels.where(_remainder("doc_id", 3) != 1))
-    return toxicity.score_toxicity(documents, model).select(
-        "doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    scores = documents.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scores.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +117,31 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
         F.col("row.doc_id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order in which all documents are mixed so that every stretch holds the sources in even proportions.
+
+    Each source counts by the square root of its size. Returns `doc_id`, `source`, the `slot` of the document's
+    block in the mix and its `place` in the block.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "source")
+    return mixing.mixed(documents, "source", "doc_id").select("row.*", "slot", "place")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every embedding whose id is divisible by 20.
+
+    Returns `query_id`, `rank`, `vec_id` and `score`.
+    """
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), nearest=20)
+
+
+def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more.
+
+    Returns `vec_id`, `n_links` (others linked directly), `component_id` (the group's smallest `vec_id`) and
+    `kept`, true for that one.
+    """
+    return embedding_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)

@@ -10,14 +10,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillbill.llm.ngrams import Distinct, document_frequencies, ngram_features
 from rillbill.llm.sampling import about
 from rillbill.llm.storage import stored
 
+#: Texts with at least this score count as toxic.
+TOXIC = 0.7
 SIZES = (3, 4, 5)
 BITS = 18
 #: N-grams that are about as common in both classes say nothing and are left out.
@@ -101,17 +104,14 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, max_texts: int = 12_000) -
     return ToxicityModel((weights * ratios).astype(np.float32), float(bias))
 
 
-def score_toxicity(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row for each input row: `doc_id` and `score`, from 0 (clean) to 1 (toxic).
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Score of each whole text, from 0 (clean) to 1 (toxic).
 
-    Whole texts are scored. A null or empty text, or one without letters, gets the score of no features.
-    Repeated rows each get the same score; other columns are ignored.
+    A null or empty text, or one without letters, gets the score of no features.
     """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
         distinct = Distinct(BITS)
-        for batch in batches:
-            scores = [model.score(distinct(ngram_features(text.as_py(), SIZES, BITS))) for text in batch["text"]]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
+        return pd.Series([model.score(distinct(ngram_features(each, SIZES, BITS))) for each in texts], dtype="float64")
 
-    rows = texts.select("doc_id", "text")
-    return rows.mapInArrow(score, f"doc_id {dict(rows.dtypes)['doc_id']}, score double")
+    return score(text)
