@@ -14,32 +14,35 @@ from pyspark.sql import functions as F
 #: Blocks in one period of the schedule; weights are rounded to this fraction.
 PERIOD = 400
 BLOCK_ROWS = 100
+ROUNDING = 1e-9
 
 
-def earliest_deadline_first(quotas: Column) -> Column:
-    """For quotas of blocks (array of long), the number of the source that each slot of one period goes to.
+def earliest_deadline_first(quotas: Column, available: Column) -> Column:
+    """The number of the source that each slot of one period goes to.
 
-    A source with quota q of n slots releases block k at floor(k n / q), due by ceil((k + 1) n / q). Ties go to
-    the source listed first. Sources with quota zero get nothing.
+    `quotas` (array of long) are the weights, `available` the blocks that each source has, its quota at most. Time
+    runs from 0 to 1 over a full period. Block k of a source with quota q is released in the slot that time k / q
+    falls into, and due by (k + 1) / q. Ties go to the source listed first. Once a source has run out, time runs
+    faster for the others, so that they keep their proportions.
     """
-    length = F.aggregate(quotas, F.lit(0).cast("long"), lambda total, quota: total + quota)
-    none = F.lit(2 ** 40).cast("long")
-
-    def due(given: Column, slot: Column) -> Column:
-        """Deadline of each source's next block, or `none` if that is not released yet."""
-        return F.zip_with(given, quotas, lambda done, quota: F.when(
-            (done < quota) & (done * length <= slot * quota + quota - 1),
-            F.ceil((done + 1) * length / quota)).otherwise(none))
-
-    def serve(state: Column, slot: Column) -> Column:
-        deadlines = due(state["given"], slot)
-        chosen = F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
+    total = F.aggregate(available, F.lit(0).cast("long"), lambda blocks, more: blocks + more)
+
+    def serve(state: Column, _: Column) -> Column:
+        sources = F.arrays_zip(state["given"].alias("given"), quotas.alias("quota"), available.alias("available"))
+        left = F.filter(F.transform(sources, lambda each, i: F.struct(each["given"], each["quota"], each["available"], i.alias("i"))),
+                        lambda each: each["given"] < each["available"])
+        slot = 1 / F.aggregate(left, F.lit(0).cast("long"), lambda weight, each: weight + each["quota"])
+        waiting = F.transform(left, lambda each: F.struct(
+            (each["given"] / each["quota"] + ROUNDING >= state["now"] + slot).alias("early"),
+            ((each["given"] + 1) / each["quota"]).alias("due"), each["i"].alias("i")))
+        chosen = F.array_min(waiting)["i"]
         given = F.transform(state["given"], lambda done, i: done + (i == chosen).cast("long"))
-        return F.struct(given.alias("given"), F.concat(state["order"], F.array(chosen)).alias("order"))
+        return F.struct(given.alias("given"), F.concat(state["order"], F.array(chosen)).alias("order"),
+                        (state["now"] + slot).alias("now"))
 
     start = F.struct(F.transform(quotas, lambda _: F.lit(0).cast("long")).alias("given"),
-                     F.array().cast("array<int>").alias("order"))
-    slots = F.when(length > 0, F.sequence(F.lit(0).cast("long"), length - 1)).otherwise(F.array().cast("array<long>"))
+                     F.array().cast("array<int>").alias("order"), F.lit(0.0).alias("now"))
+    slots = F.when(total > 0, F.sequence(F.lit(1).cast("long"), total)).otherwise(F.array().cast("array<long>"))
     return F.aggregate(slots, start, serve, lambda state: state["order"])
 
 
@@ -58,7 +61,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
               .withColumn("until", F.get("ends", F.col("phase") + 1)).where("until is not null"))
     left = F.transform("all", lambda each: F.greatest(F.lit(0).cast("long"), F.least(
         each["quota"], each["blocks"] - F.col("period") * each["quota"])))
-    phases = phases.withColumn("quotas", left).withColumn("order", earliest_deadline_first(F.col("quotas")))
+    phases = phases.withColumn("available", left).withColumn(
+        "order", earliest_deadline_first(F.transform("all", lambda each: each["quota"]), F.col("available")))
     phases = phases.withColumn("length", F.size("order").cast("long"))
     before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     slots = F.coalesce(F.sum(F.col("length") * (F.col("until") - F.col("period"))).over(before), F.lit(0))
