@@ -9,7 +9,6 @@ replaces the earlier output instead of appending to it.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,8 +85,7 @@ def sewer_only_report_per_cycle(spark: SparkSession, tables_dir: str, run_cycles
                                             _params(run_cycles, billing_date), run_cycles)
     if output is None:
         return df
-    sinks.write_replacing(df, output, ["run_cycle"])
-    return spark.read.parquet(output)
+    return sinks.write_parts(df, output, "run_cycle", run_cycles)
 
 
 def shared_sewer_report(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
@@ -244,14 +242,11 @@ def approx_usage_quantiles(spark: SparkSession, tables_dir: str, year: int = 202
 def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the five raw tables with declared types and report rows read, repeats, NULL keys and orphans.
 
-    Without `warehouse_dir` the typed tables go to a new folder under `warehouse` in the session's
-    checkpoint folder, which a cluster places on shared storage.
+    Without `warehouse_dir` the typed tables go to the folder `billing` in the session's warehouse
+    (`spark.sql.warehouse.dir`), where the next load replaces them.
     """
     from rillbill.sources.load import billing_tables_load as load
-    if warehouse_dir is None:
-        base = spark.sparkContext.getCheckpointDir()
-        warehouse_dir = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}" if base else None
-    return load(spark, tables_dir, warehouse_dir)
+    return load(spark, tables_dir, warehouse_dir or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/billing")
 
 
 address_variant_groups = _stage(premises.address_variant_groups, False)

@@ -28,23 +28,28 @@ def water_accounts_by_address(water: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def sewer_water_links(sewer: DataFrame, water: DataFrame, keys: list[str]) -> DataFrame:
-    """Each sewer row with its own water service flag and its linked water accounts.
+    """Each sewer row with its own water service flag and its linked water accounts; repeated rows stay repeated."""
+    return with_linked_accounts(flagged_sewer_accounts(sewer, water, keys), water, keys)
 
-    solo is the account's number when it also has a water row; swr_only is 'Y' when it does not.
-    linked_wtr_accts is the account itself when solo, else the water accounts at the address, else NULL.
-    Repeated sewer rows stay repeated.
-    """
+
+def flagged_sewer_accounts(sewer: DataFrame, water: DataFrame, keys: list[str]) -> DataFrame:
+    """Sewer rows with solo, the account's number when it also has a water row, and swr_only, 'Y' when it has none."""
     own = water_accounts(water, keys).select(*ACCOUNT).distinct().withColumn("has_water", F.lit(True))
-    linked = water_accounts_by_address(water, keys).select(*keys, "linked_accts")
-    rows = sewer.join(own, ACCOUNT, "left").join(linked, keys, "left")
     solo = F.when(F.col("has_water") & F.col("acct_num").isNotNull(), F.col("acct_num"))
-    return (rows
-            .withColumn("solo", solo)
+    return (sewer.join(own, ACCOUNT, "left").withColumn("solo", solo)
             .withColumn("swr_only", F.when(F.col("solo").isNull(), F.lit("Y")).otherwise(F.lit("N")))
-            .withColumn("linked_wtr_accts",
-                        F.when(F.col("solo").isNotNull(), F.col("acct_num"))
-                        .otherwise(F.array_join("linked_accts", ", ")))
-            .drop("has_water", "linked_accts"))
+            .drop("has_water"))
+
+
+def with_linked_accounts(rows: DataFrame, water: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with linked_wtr_accts: the account itself when solo, else the water accounts at the address, else NULL.
+
+    The list of a large complex is long, so this comes after all steps that sort or shuffle the rows.
+    """
+    linked = (water_accounts_by_address(water, keys)
+              .select(*keys, F.array_join("linked_accts", ", ").alias("at_address")))
+    return (rows.join(linked, keys, "left")
+            .withColumn("linked_wtr_accts", F.coalesce("solo", "at_address")).drop("at_address"))
 
 
 def classified_sewer_accounts(links: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,10 +58,11 @@ def classified_sewer_accounts(links: DataFrame, keys: list[str]) -> DataFrame:
     The address match keys and the account pair (where the account number exists, so that unnumbered
     accounts still collapse) ride along for the later joins; all are functions of the reported row.
     """
+    columns = [c for c in CLASSIFIED_COLUMNS if c in (*links.columns, "unit_type", "billing_type")]
     extra = [k for k in keys if k not in CLASSIFIED_COLUMNS]
     return (links
             .withColumn("unit_type", unit_type(F.col("st_category")))
             .withColumn("billing_type", billing_type(F.col("unit_type")))
-            .select(*CLASSIFIED_COLUMNS, *extra,
+            .select(*columns, *extra,
                     *[F.when(F.col("acct_num").isNotNull(), F.col(c)).alias(c) for c in ACCOUNT])
             .distinct())

@@ -41,35 +41,35 @@ def latest_per_key(df: DataFrame, keys: list[str], time: str) -> DataFrame:
 def latest_account_rows(reads: DataFrame, keep: list[str]) -> DataFrame:
     """Distinct `keep` columns of the rows at each account's greatest read_dt, ties kept.
 
-    An account's latest instant is a partial aggregate (one row per account leaves each task), and the
-    rows at it are matched by an equi-join on (account, read_dt). No window orders an account's history,
-    so an account with a great many meters, all read at its latest instant, never lands whole in one
-    task: adaptive execution splits a hot join key, or broadcasts the per-account maxima when they are
-    small, and the final dedup merges map-side.
+    `keep` has the account and read_dt. Repeated rows go first, so that an account's meters that were read at
+    one instant with equal values count once.
     """
-    dated = reads.where(F.col("read_dt").isNotNull())
-    newest = dated.groupBy(*ACCOUNT).agg(F.max("read_dt").alias("read_dt"))
-    rows = dated.select(*dict.fromkeys([*ACCOUNT, "read_dt", *keep]))
-    return rows.join(newest, [*ACCOUNT, "read_dt"]).select(*keep).distinct()
+    return latest_per_key(reads.where(F.col("read_dt").isNotNull()).select(*keep).distinct(), ACCOUNT, "read_dt")
 
 
 def account_latest_reads(meter_reads: DataFrame) -> DataFrame:
     """Distinct (account, consumption, reading_period, reading_year, read_dt) at each account's latest read.
 
-    The meter id is dropped before the dedup, so two meters read at one instant with equal consumption
-    give one row. All history counts, whatever the billing year.
+    Each meter's latest reads are taken first: an account's latest read is among them, and they are few even
+    for an account whose meters are read daily. The meter id is dropped before the dedup, so two meters read at
+    one instant with equal consumption give one row. All history counts, whatever the billing year.
     """
-    return latest_account_rows(meter_reads, [*ACCOUNT, "consumption", "reading_period", "reading_year", "read_dt"])
+    newest = latest_per_key(meter_reads, [*ACCOUNT, "ub_meter_con_id"], "read_dt")
+    return latest_account_rows(newest, [*ACCOUNT, "consumption", "reading_period", "reading_year", "read_dt"])
+
+
+def reads_of(accounts: DataFrame, meter_reads: DataFrame) -> DataFrame:
+    """The reads of the given accounts only, so that later steps shuffle no others."""
+    return meter_reads.join(accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
 
 
 def latest_meter_reads(water: DataFrame, meter_reads: DataFrame) -> DataFrame:
     """Each water account's latest reads with the water row's service address.
 
-    The latest read is a per-account property, so it is found over all reads first (a small result) and
-    only then restricted to water accounts: the large read history is never shuffled.
+    Reads of other accounts are left out before the latest ones are sought.
     """
     accounts = water_accounts(water, ["addr_key"]).select(*ACCOUNT, "acct_num", "serv_addr")
-    return account_latest_reads(meter_reads).join(accounts, ACCOUNT)
+    return account_latest_reads(reads_of(accounts, meter_reads)).join(accounts, ACCOUNT)
 
 
 def water_meter_history(water: DataFrame, meter_reads: DataFrame) -> DataFrame:
@@ -92,10 +92,10 @@ def address_monthly_flow(water: DataFrame, meter_reads: DataFrame, keys: list[st
     An account with two open water rates adds its latest reads twice, as the report does; the sum is
     taken per account first and multiplied by its rate count. NULL consumption is skipped.
     """
-    per_account = (account_latest_reads(meter_reads)
+    accounts = water_accounts(water, keys).where(all_present(keys))
+    per_account = (account_latest_reads(reads_of(accounts, meter_reads))
                    .groupBy(*ACCOUNT).agg(F.sum("consumption").alias("latest_sum")))
-    return (water_accounts(water, keys).where(all_present(keys))
-            .join(per_account, ACCOUNT)
+    return (accounts.join(per_account, ACCOUNT)
             .groupBy(*keys)
             .agg(F.sum(F.col("latest_sum") * F.col("n_rates")).cast(TOTAL).alias("monthly_total"),
                  F.count(F.lit(1)).alias("n_accounts")))
@@ -137,5 +137,7 @@ def billing_year_flow(meter_reads: DataFrame, start: dt.date, end: dt.date) -> D
     year; meters stay apart, so equal same-day reads on two meters both count. NULL if all are NULL.
     """
     reads = meter_reads.where(in_year_ts(F.col("read_dt"), start, end))
-    latest = latest_account_rows(reads, [*ACCOUNT, "ub_meter_con_id", "read_dt", "consumption"])
-    return latest.groupBy(*ACCOUNT).agg(F.sum("consumption").alias("flow"))
+    newest = latest_per_key(reads, [*ACCOUNT, "ub_meter_con_id"], "read_dt")
+    latest = newest.select(*ACCOUNT, "ub_meter_con_id", "read_dt", "consumption").distinct()
+    flows = latest.groupBy(*ACCOUNT, "read_dt").agg(F.sum("consumption").alias("flow"))
+    return latest_per_key(flows, ACCOUNT, "read_dt").select(*ACCOUNT, "flow")

@@ -74,7 +74,10 @@ class ReportParams:
         return replace(self, **changes)
 
     def run_key(self) -> str:
-        """Stable text naming this parameter set, used to replace an earlier run's output."""
-        cycles = "-".join(str(c) for c in self.cycles)
+        """Stable text naming this parameter set, used to replace an earlier run's output.
+
+        The order of the cycles and repeats among them change no result, so they change no key.
+        """
+        cycles = "-".join(str(c) for c in sorted(set(self.cycles)))
         return (f"cycles={cycles};date={self.billing_date.isoformat()};match={self.match_on};"
                 f"zero_usage={self.zero_usage}")

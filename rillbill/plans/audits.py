@@ -264,17 +264,20 @@ def cycle_summary(tables: BillingTables, params: ReportParams = ReportParams())
 
 
 def read_completeness_by_cycle(tables: BillingTables, year: int = 2024, month: int = 8) -> DataFrame:
-    """Per billing cycle, the share of active water accounts with a read in the given calendar month."""
+    """Per billing cycle, the share of active water accounts with a read in the given calendar month.
+
+    Only accounts with a number count; a cycle whose water accounts all lack one has no share.
+    """
     start = dt.date(year, month, 1)
     end = dt.date(year + month // 12, month % 12 + 1, 1)
     read = (tables.meter_reads.where(usage.in_year_ts(F.col("read_dt"), start, end))
             .select(*ACCOUNT).distinct().withColumn("was_read", F.lit(1)))
-    accounts = (services.water_services(tables, ALL_CYCLES).where(F.col("acct_num").isNotNull())
-                .select("cycle", *ACCOUNT).distinct())
+    accounts = services.water_services(tables, ALL_CYCLES).select("cycle", *ACCOUNT, "acct_num").distinct()
+    numbered = F.col("acct_num").isNotNull()
     return (accounts.join(read, ACCOUNT, "left").groupBy("cycle")
-            .agg(F.count(F.lit(1)).alias("n_water_accts"),
-                 F.coalesce(F.sum("was_read"), F.lit(0)).cast("bigint").alias("n_read"))
-            .withColumn("pct_read", F.lit(100.0) * F.col("n_read") / F.col("n_water_accts")))
+            .agg(F.count(F.when(numbered, 1)).alias("n_water_accts"),
+                 F.count(F.when(numbered, F.col("was_read"))).alias("n_read"))
+            .withColumn("pct_read", F.lit(100.0) * F.col("n_read") / F.nullif("n_water_accts", F.lit(0))))
 
 
 TRACE_STAGES = ("sewer_services", "water_services", "sewer_water_links", "classified_sewer_accounts",

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillbill.functions.classify import NON_RESIDENTIAL, RESIDENTIAL, unit_type
+from rillbill.functions.classify import NON_RESIDENTIAL, RESIDENTIAL, is_active, unit_type
 from rillbill.functions.keys import account_number
 from rillbill.operators import services, usage
 from rillbill.operators.services import ACCOUNT
@@ -196,55 +196,57 @@ def read_anomaly_scores(tables: BillingTables) -> DataFrame:
 
     The baseline is the median consumption of the meter's reads and the spread a robust scale from the
     interquartile range (at least one unit); both come from one mergeable percentile sketch per meter.
-    score = (consumption - median) / spread. Negative reads and |score| above 3.5 are flagged. Meters with
-    fewer than six reads are not scored.
+    score = (consumption - median) / spread. Negative reads and |score| above 3.5 are flagged. Reads without
+    consumption and those of meters with fewer than six reads have no score.
     """
     keys = [*ACCOUNT, "ub_meter_con_id"]
-    reads = (tables.meter_reads.where(F.col("read_dt").isNotNull() & F.col("consumption").isNotNull())
+    reads = (tables.meter_reads.where(F.col("read_dt").isNotNull())
              .select(*keys, "read_dt", "consumption").distinct())
     q = F.percentile_approx(F.col("consumption").cast("double"), [0.25, 0.5, 0.75], 1000)
-    base = (reads.groupBy(*keys).agg(q.alias("q"), F.count(F.lit(1)).alias("n_history"))
+    base = (reads.groupBy(*keys).agg(q.alias("q"), F.count("consumption").alias("n_history"))
             .where(F.col("n_history") >= MIN_HISTORY)
             .select(*keys, "n_history", F.col("q")[1].alias("baseline"),
                     F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(1.0)).alias("spread")))
-    scored = reads.join(base, keys)
+    scored = reads.join(base, keys, "left")
     score = (F.col("consumption").cast("double") - F.col("baseline")) / F.col("spread")
     return scored.select(
         *ACCOUNT, account_number(F.col("cust_no"), F.col("cust_sequence")).alias("acct_num"),
         "ub_meter_con_id", "read_dt", "consumption", "baseline", "spread", score.alias("score"),
-        ((F.abs(score) > ANOMALY_SCORE) | (F.col("consumption") < 0)).alias("is_anomaly"))
+        F.coalesce((F.abs(score) > ANOMALY_SCORE) | (F.col("consumption") < 0), F.lit(False)).alias("is_anomaly"))
 
 
 def consumption_forecast(tables: BillingTables, horizon: int = 3) -> DataFrame:
-    """Forecast each account's consumption for the `horizon` calendar months after its last read month.
+    """Forecast each active account's consumption for the `horizon` months after the newest month read.
 
-    Seasonal: the mean of the same calendar month in up to three earlier years, scaled by the trend of the
-    last twelve months against the twelve before (bounded to 0.5 to 2). Without seasonal history, the mean
-    of the last three months read. Every step is an equi-join or aggregate on the account.
+    Seasonal: the mean of the same calendar month in all earlier years, the one k years back weighted by 1 / k,
+    scaled by the trend of the last twelve months against the twelve before (bounded to 0.5 to 2). Without that
+    month on file, the mean of the last twelve months, or of all months if none of those was read. One
+    aggregate per account finds all of it.
     """
-    monthly = (monthly_totals(tables.meter_reads).where(F.col("total").isNotNull())
-               .select(*ACCOUNT, (F.col("year") * 12 + F.col("month") - 1).alias("m"),
+    active = tables.accounts.where(is_active(F.col("acct_status"))).select(*ACCOUNT).distinct()
+    newest = tables.meter_reads.agg(F.max(F.year("read_dt") * 12 + F.month("read_dt") - 1)).first()[0] or 0
+    monthly = (monthly_totals(tables.meter_reads).where(F.col("total").isNotNull()).join(active, ACCOUNT)
+               .select(*ACCOUNT, (F.lit(newest) - (F.col("year") * 12 + F.col("month") - 1)).alias("age"),
                        F.col("total").cast("double").alias("total")))
-    last = monthly.groupBy(*ACCOUNT).agg(F.max("m").alias("last_m"))
-    with_last = monthly.join(last, ACCOUNT)
-    trend = with_last.groupBy(*ACCOUNT, "last_m").agg(
-        F.sum(F.when(F.col("m") > F.col("last_m") - 12, F.col("total"))).alias("recent"),
-        F.sum(F.when((F.col("m") <= F.col("last_m") - 12) & (F.col("m") > F.col("last_m") - 24), F.col("total"))).alias("prior"),
-        F.avg(F.when(F.col("m") > F.col("last_m") - 3, F.col("total"))).alias("recent_mean"))
+
+    def same_month(ahead: int):
+        """Weighted mean of the months that lie whole years before the month `ahead` of the newest."""
+        back = F.when((F.col("age") + ahead) % 12 == 0, (F.col("age") + ahead) / 12)
+        return F.sum(F.col("total") / back) / F.sum(1 / back)
+
+    recent, prior = F.col("age") < 12, (F.col("age") >= 12) & (F.col("age") < 24)
+    seasons = F.array(*[F.struct(F.lit(ahead).alias("horizon"), same_month(ahead).alias("seasonal_mean"))
+                        for ahead in range(1, horizon + 1)])
+    found = monthly.groupBy(*ACCOUNT).agg(
+        F.sum(F.when(recent, F.col("total"))).alias("recent"), F.sum(F.when(prior, F.col("total"))).alias("prior"),
+        F.coalesce(F.avg(F.when(recent, F.col("total"))), F.avg("total")).alias("recent_mean"), seasons.alias("seasons"))
     factor = F.when((F.col("recent") > 0) & (F.col("prior") > 0),
                     F.least(F.greatest(F.col("recent") / F.col("prior"), F.lit(0.5)), F.lit(2.0))).otherwise(F.lit(1.0))
-    targets = trend.select(*ACCOUNT, "recent_mean", factor.alias("trend"),
-                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-                           "last_m").withColumn("target_m", F.col("last_m") + F.col("horizon"))
-    lags = targets.select(*ACCOUNT, "target_m", F.explode(F.array(*[F.col("target_m") - 12 * k for k in (1, 2, 3)])).alias("m"))
-    seasonal = (lags.join(monthly, [*ACCOUNT, "m"]).groupBy(*ACCOUNT, "target_m")
-                .agg(F.avg("total").alias("seasonal_mean")))
-    out = targets.join(seasonal, [*ACCOUNT, "target_m"], "left")
-    forecast = F.when(F.col("seasonal_mean").isNotNull(), F.col("seasonal_mean") * F.col("trend")).otherwise(F.col("recent_mean"))
+    out = found.select(*ACCOUNT, "recent_mean", factor.alias("trend"), F.inline("seasons"))
+    target = F.lit(newest) + F.col("horizon")
     return out.select(
-        *ACCOUNT, (F.floor(F.col("target_m") / 12)).cast("int").alias("year"),
-        (F.col("target_m") % 12 + 1).cast("int").alias("month"), "horizon",
-        F.greatest(forecast, F.lit(0.0)).alias("forecast"),
+        *ACCOUNT, F.floor(target / 12).cast("int").alias("year"), (target % 12 + 1).cast("int").alias("month"), "horizon",
+        F.greatest(F.coalesce(F.col("seasonal_mean") * F.col("trend"), "recent_mean"), F.lit(0.0)).alias("forecast"),
         F.when(F.col("seasonal_mean").isNotNull(), F.lit("SEASONAL")).otherwise(F.lit("RECENT MEAN")).alias("method"))
 
 
@@ -255,29 +257,37 @@ ALLOCATION_SALT = 256
 
 
 def sewer_total_allocation(report: DataFrame) -> DataFrame:
-    """Report rows with the address total split among the rows that repeat it.
+    """Report rows with the address total split among the sewer accounts that repeat it.
 
-    The rows of one address and billing type share its total equally, to the cent; leftover cents go to
-    the first rows in (acct_num, serv_code) order, so the shares add up exactly to the total. Rows are
-    numbered within salted sub-buckets and offset by the sub-bucket counts, so even an address holding a
-    large share of all rows is ranked in parallel.
+    The accounts of one address and billing type share its total equally, to the cent, and each account's share is
+    split among its own rows. Leftover cents go to the first accounts in the order of a hash of their number, then
+    to the first rows by rate code, so the shares add up exactly to the total. Accounts are numbered within
+    sub-buckets of that hash and offset by the sub-bucket counts, so even an address with a large share of all
+    accounts is ranked in parallel. `n_sharing` is the number of accounts.
     """
-    rows = report.withColumn("_addr", F.upper("serv_addr"))
-    group = ["_addr", "billing_type"]
-    order_cols = ["acct_num", "serv_code", "cycle", "st_category", "city", "state", "zip", "linked_wtr_accts"]
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(ALLOCATION_SALT)))
+    rows = report.withColumn("_addr", F.upper("serv_addr")).withColumn("_acct", F.coalesce("acct_num", F.lit("")))
+    group, account = ["_addr", "billing_type"], ["_addr", "billing_type", "_acct"]
     shared = rows.where(F.col("_addr").isNotNull() & F.col("consumption").isNotNull())
-    counts = shared.groupBy(*group, "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    accounts = (shared.groupBy(*account).agg(F.count(F.lit(1)).alias("_rows"),
+                                             F.max((F.col("consumption") * 100).cast("decimal(38,0)")).alias("_total"))
+                .withColumn("_salt", F.pmod(F.xxhash64("_acct"), F.lit(ALLOCATION_SALT))))
+    counts = accounts.groupBy(*group, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     offsets = (counts.withColumn("_offset", F.sum("_n").over(Window.partitionBy(*group).orderBy("_salt")) - F.col("_n"))
-               .withColumn("n_sharing", F.sum("_n").over(Window.partitionBy(*group))))
-    numbered = (shared.join(offsets, [*group, "_salt"])
-                .withColumn("_rank", F.col("_offset") + F.row_number().over(
-                    Window.partitionBy(*group, "_salt").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))))
-    cents = (F.col("consumption") * 100).cast("decimal(38,0)")
-    base = F.floor(cents / F.col("n_sharing"))
-    leftover = cents - base * F.col("n_sharing")
-    share = ((base + F.when(F.col("_rank") <= leftover, 1).otherwise(0)) / 100).cast("decimal(38,2)")
-    allocated = numbered.select(*REPORT_COLUMNS, "n_sharing", share.alias("allocated_consumption"))
+               .withColumn("n_sharing", F.sum("_n").over(Window.partitionBy(*group))).drop("_n"))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*group, "_salt").orderBy("_acct"))
+
+    def share(total: str, parts: str, rank: str):
+        """The part of `total` cents for the one at `rank` of `parts`; the first get a cent of the rest each."""
+        rest = f"pmod({total}, {parts})"
+        return F.expr(f"cast(({total} - {rest}) div {parts} as decimal(38,0)) + if({rank} <= {rest}, 1, 0)")
+
+    shares = (accounts.join(offsets, [*group, "_salt"]).withColumn("_place", place)
+              .select(*account, "_rows", "n_sharing", share("_total", "n_sharing", "_place").alias("_share")))
+    order = [F.col(c).asc_nulls_first() for c in ("serv_code", "cycle", "st_category", "city", "state", "zip")]
+    numbered = (shared.join(shares, account)
+                .withColumn("_row", F.row_number().over(Window.partitionBy(*account).orderBy(*order))))
+    allocated = numbered.select(*REPORT_COLUMNS, "n_sharing",
+                                (share("_share", "_rows", "_row") / 100).cast("decimal(38,2)").alias("allocated_consumption"))
     rest = (rows.where(F.col("_addr").isNull() | F.col("consumption").isNull())
             .select(*REPORT_COLUMNS, F.lit(1).cast("bigint").alias("n_sharing"),
                     F.col("consumption").alias("allocated_consumption")))

@@ -61,9 +61,15 @@ class ReportStages:
     def links(self) -> DataFrame:
         return links.sewer_water_links(self.sewer, self.water, self.keys)
 
+    @cached_property
+    def unlinked(self) -> DataFrame:
+        """Classified rows without the list of linked accounts."""
+        flagged = links.flagged_sewer_accounts(self.sewer, self.water, self.keys)
+        return links.classified_sewer_accounts(flagged, self.keys)
+
     @cached_property
     def classified(self) -> DataFrame:
-        return links.classified_sewer_accounts(self.links, self.keys)
+        return links.with_linked_accounts(self.unlinked, self.water, self.keys)
 
     def address_totals(self) -> DataFrame:
         """Per-address monthly flow and winter totals, tagged with the billing type that uses each."""
@@ -130,12 +136,12 @@ class ReportStages:
         """Sewer-only rows with the address total their billing type uses (faithful rules).
 
         The own-service arms feed nothing here, so they are left out of the plan. Classified rows are
-        already distinct and the total is a function of the row, so no further dedup is needed.
+        already distinct and the total is a function of the row and its match keys.
         """
-        rows = self.classified.where(F.col("swr_only") == "Y")
+        rows = self.unlinked.where(F.col("swr_only") == "Y")
         joined = rows.join(self.address_totals(), [*self.keys, "billing_type"], "left")
-        return joined.select(*links.CLASSIFIED_COLUMNS, *self.extra_keys,
-                             F.col("address_total").cast(TOTAL).alias("consumption"))
+        return links.with_linked_accounts(joined, self.water, self.keys).select(
+            *links.CLASSIFIED_COLUMNS, *self.extra_keys, F.col("address_total").cast(TOTAL).alias("consumption"))
 
     def corrected(self) -> DataFrame:
         """Consumption with the stated intent, exactly one row per classified row.
@@ -248,8 +254,11 @@ def corrected_sewer_only_report(tables: BillingTables, params: ReportParams = Re
 
 
 def normalized_sewer_only_report(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
-    """The flagship report with addresses matched on their normalized key, so spellings still link."""
-    return sewer_only_report(tables, params.with_(match_on="norm_key"))
+    """The flagship report with addresses matched on their normalized key, so spellings still link.
+
+    Rows that show one address may differ in its normalized key, so equal report rows are reduced to one.
+    """
+    return sewer_only_report(tables, params.with_(match_on="norm_key")).distinct()
 
 
 def sewer_only_report_per_cycle(tables: BillingTables, params: ReportParams = ReportParams(),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,26 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def write_run(df: DataFrame, path: str, run_key: str) -> None:
-    """Write one parameter set's rows under its own `run` partition, replacing an earlier run of it."""
-    write_replacing(df.withColumn("run", F.lit(run_key)), path, ["run"])
+    """Write one parameter set's rows as their own `run` partition, replacing an earlier run of it.
+
+    The partition is written as a folder of its own, so that a run without rows replaces the earlier rows too.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={quote(run_key, safe='')}")
+
+
+def write_parts(df: DataFrame, path: str, column: str, values: Iterable[int]) -> DataFrame:
+    """Write the rows of each value of `column` as its own partition, replacing earlier ones, and read them back.
+
+    Values without rows get an empty partition; partitions of other values stay as they are.
+    """
+    rows = df.checkpoint()
+    for value in sorted(set(values)):
+        part = rows.where(F.col(column) == value).drop(column)
+        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.where(F.col(column).isin(sorted(set(values)))).select(*df.columns)
 
 
 def read_run(spark, path: str, run_key: str) -> DataFrame:
     """Read back the rows one parameter set wrote with `write_run`."""
-    return spark.read.parquet(path).where(F.col("run") == run_key).drop("run")
+    return spark.read.parquet(f"{path.rstrip('/')}/run={quote(run_key, safe='')}")

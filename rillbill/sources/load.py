@@ -51,16 +51,14 @@ def load_report(tables: BillingTables) -> DataFrame:
     return out
 
 
-def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Read the five files with their declared schemas and, given `warehouse_dir`, write each unchanged
-    as a typed Parquet table there; a rerun rewrites each table whole. Returns the load report of what
+def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> DataFrame:
+    """Read the five files with their declared schemas and write each unchanged
+    as a typed Parquet table in `warehouse_dir`; a rerun rewrites each table whole. Returns the load report of what
     was read, which the written tables hold unchanged.
 
     A missing or mistyped column fails the load before anything is written.
     """
     tables = load_tables(spark, tables_dir)
-    if warehouse_dir is None:
-        return load_report(tables)
     for name, df in tables.as_dict().items():
         sinks.write_replacing(df, f"{warehouse_dir.rstrip('/')}/{name}.parquet")
     return load_report(tables)

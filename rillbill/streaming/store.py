@@ -42,7 +42,8 @@ class BucketStore:
         self.n_buckets = n_buckets
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether a first write was committed; what a killed one left behind doesn't count."""
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """The whole table, without the bucket column."""

@@ -32,7 +32,8 @@ def test_allocation_adds_up_to_each_address_total(spark):
     out = models.sewer_total_allocation(rows)
     assert out.count() == rows.count()
     birch = out.where(F.col("serv_addr") == "20 N Birch Ave").collect()
-    assert sorted(r.allocated_consumption for r in birch) == [Decimal("7.00")] * 3
+    # Two accounts share 21.00; the one with two rate codes splits its half between them.
+    assert sorted(r.allocated_consumption for r in birch) == [Decimal("5.25"), Decimal("5.25"), Decimal("10.50")]
     assert {r.n_sharing for r in birch} == {3}
     alder = out.where((F.col("serv_addr") == "10  Alder St") & (F.col("billing_type") == "WINTER AVERAGE")).collect()
     assert sum(r.allocated_consumption for r in alder) == Decimal("28.00")

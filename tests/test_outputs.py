@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,38 @@ def test_per_cycle_rerun_replaces_only_its_partition(spark, scratch):
     assert before == after and set(after) == {4, 5}
 
 
+def without_sewer_rates(spark, tables, root):
+    """The same tables with no sewer service, so that the report has no rows."""
+    for name in SCHEMAS:
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        if name == "service_rates":
+            rows = rows.where("upper(service_code) not like 'S%'")
+        rows.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_rerun_without_rows_replaces_earlier_rows(spark, scratch):
+    tables = write_golden(spark, f"{scratch}/tables")
+    none = without_sewer_rates(spark, tables, f"{scratch}/none")
+    assert jobs.sewer_only_report(spark, tables, cycles=(4, 5, 6), output=f"{scratch}/report").count() == 9
+    assert jobs.sewer_only_report(spark, none, cycles=(6, 5, 4), output=f"{scratch}/report").count() == 0
+    assert spark.read.parquet(f"{scratch}/report").count() == 0
+    both = jobs.sewer_only_report_per_cycle(spark, tables, run_cycles=(4, 5), output=f"{scratch}/cycles")
+    kept = both.where("run_cycle = 4").count()
+    assert both.columns[0] == "run_cycle" and both.where("run_cycle = 5").count() > 0
+    assert jobs.sewer_only_report_per_cycle(spark, none, run_cycles=(5,), output=f"{scratch}/cycles").count() == 0
+    assert spark.read.parquet(f"{scratch}/cycles").count() == kept
+
+
+def test_a_killed_first_write_is_no_table(spark, scratch):
+    from rillbill.streaming.store import BucketStore
+    store = BucketStore(spark, f"{scratch}/state", spark.range(1).schema, 4)
+    spark.range(3).selectExpr("id", "0 as bucket").write.partitionBy("bucket").parquet(f"{scratch}/state")
+    assert store.exists()
+    os.rename(f"{scratch}/state/_SUCCESS", f"{scratch}/moved")
+    assert not store.exists() and store.read().count() == 0
+
+
 def test_load_fails_on_a_mistyped_column(spark, scratch):
     tables = write_golden(spark, f"{scratch}/tables")
     bad = spark.read.parquet(f"{tables}/accounts.parquet").withColumn("billing_cycle", F.col("billing_cycle").cast("string"))
