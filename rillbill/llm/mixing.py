@@ -22,8 +22,8 @@ def earliest_deadline_first(quotas: Column, available: Column) -> Column:
 
     `quotas` (array of long) are the weights, `available` the blocks that each source has, its quota at most. Time
     runs from 0 to 1 over a full period. Block k of a source with quota q is released in the slot that time k / q
-    falls into, and due by (k + 1) / q. Ties go to the source listed first. Once a source has run out, time runs
-    faster for the others, so that they keep their proportions.
+    falls into, and due by (k + 1) / q. Ties go to the source listed first. Once a source with less than its quota
+    has run out, time runs faster for the others, so that they keep their proportions.
     """
     total = F.aggregate(available, F.lit(0).cast("long"), lambda blocks, more: blocks + more)
 
@@ -31,7 +31,8 @@ def earliest_deadline_first(quotas: Column, available: Column) -> Column:
         sources = F.arrays_zip(state["given"].alias("given"), quotas.alias("quota"), available.alias("available"))
         left = F.filter(F.transform(sources, lambda each, i: F.struct(each["given"], each["quota"], each["available"], i.alias("i"))),
                         lambda each: each["given"] < each["available"])
-        slot = 1 / F.aggregate(left, F.lit(0).cast("long"), lambda weight, each: weight + each["quota"])
+        going = F.filter(sources, lambda each: (each["given"] < each["available"]) | (each["available"] == each["quota"]))
+        slot = 1 / F.aggregate(going, F.lit(0).cast("long"), lambda weight, each: weight + each["quota"])
         waiting = F.transform(left, lambda each: F.struct(
             (each["given"] / each["quota"] + ROUNDING >= state["now"] + slot).alias("early"),
             ((each["given"] + 1) / each["quota"]).alias("due"), each["i"].alias("i")))
