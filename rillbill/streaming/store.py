@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Leave the marker of a committed write, which Spark leaves out when it overwrites single partitions."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition batch_id of `path`, replacing it if the batch is replayed."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -69,4 +75,5 @@ class BucketStore:
         stable = rows.select(*[f.name for f in self.schema.fields], BUCKET).checkpoint()
         (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
+        mark_committed(self.spark, self.path)
         return stable

@@ -34,7 +34,7 @@ def test_allocation_adds_up_to_each_address_total(spark):
     birch = out.where(F.col("serv_addr") == "20 N Birch Ave").collect()
     # Two accounts share 21.00; the one with two rate codes splits its half between them.
     assert sorted(r.allocated_consumption for r in birch) == [Decimal("5.25"), Decimal("5.25"), Decimal("10.50")]
-    assert {r.n_sharing for r in birch} == {3}
+    assert {r.n_sharing for r in birch} == {2}
     alder = out.where((F.col("serv_addr") == "10  Alder St") & (F.col("billing_type") == "WINTER AVERAGE")).collect()
     assert sum(r.allocated_consumption for r in alder) == Decimal("28.00")
 
@@ -42,9 +42,12 @@ def test_allocation_adds_up_to_each_address_total(spark):
 def test_allocation_spreads_leftover_cents(spark):
     rows = report.sewer_only_report(golden_tables(spark))
     three = rows.where(F.col("serv_addr") == "20 N Birch Ave").withColumn(
-        "consumption", F.lit(Decimal("10.00")).cast("decimal(38,2)"))
-    shares = sorted(r.allocated_consumption for r in models.sewer_total_allocation(three).collect())
-    assert shares == [Decimal("3.33"), Decimal("3.33"), Decimal("3.34")]
+        "consumption", F.lit(Decimal("10.03")).cast("decimal(38,2)"))
+    by_account: dict[str, list[Decimal]] = {}
+    for row in models.sewer_total_allocation(three).collect():
+        by_account.setdefault(row.acct_num, []).append(row.allocated_consumption)
+    assert sorted(sum(shares) for shares in by_account.values()) == [Decimal("5.01"), Decimal("5.02")]
+    assert all(max(shares) - min(shares) <= Decimal("0.01") for shares in by_account.values())
 
 
 def test_anomaly_scores_flag_a_spike(spark):

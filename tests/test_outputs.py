@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,10 +65,12 @@ def test_rerun_without_rows_replaces_earlier_rows(spark, scratch):
 def test_a_killed_first_write_is_no_table(spark, scratch):
     from rillbill.streaming.store import BucketStore
     store = BucketStore(spark, f"{scratch}/state", spark.range(1).schema, 4)
-    spark.range(3).selectExpr("id", "0 as bucket").write.partitionBy("bucket").parquet(f"{scratch}/state")
-    assert store.exists()
-    os.rename(f"{scratch}/state/_SUCCESS", f"{scratch}/moved")
+    rows = spark.range(3).selectExpr("id", "cast(id % 2 as int) as bucket")
+    # Files without the marker are what a killed write leaves.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(store.path)
     assert not store.exists() and store.read().count() == 0
+    store.overwrite_buckets(rows)
+    assert store.exists() and store.read().count() == 3
 
 
 def test_load_fails_on_a_mistyped_column(spark, scratch):
