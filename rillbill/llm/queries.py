@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
 
     def page(column: str) -> Column:
-        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
@@ -111,9 +111,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
     """
     folder = new_folder(spark, "shards")
     size = "coalesce(octet_length(text), 0) + 1"
-    sharding.write_shards(_table(spark, tables_dir, "documents"), folder, shards, "doc_id", size)
+    written = sharding.write_shards(_table(spark, tables_dir, "documents"), folder, shards, "doc_id", size)
     text = F.coalesce("row.text", F.lit(""))
-    return spark.read.parquet(folder).select(
+    return written.select(
         F.col("row.doc_id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -44,6 +44,8 @@ def shuffled(rows: DataFrame, shards: int, key: str, size: str, seed: int = 0) -
             .select("row", "shard", (F.col("position") - first).alias("slot")))
 
 
-def write_shards(rows: DataFrame, folder: str, shards: int, key: str, size: str, seed: int = 0) -> None:
-    """Write the rows of `shuffled` as Parquet to a new folder, with a subfolder for each shard."""
-    (shuffled(rows, shards, key, size, seed).write.partitionBy("shard").option("compression", "zstd").parquet(folder))
+def write_shards(rows: DataFrame, folder: str, shards: int, key: str, size: str, seed: int = 0) -> DataFrame:
+    """Write the rows of `shuffled` as Parquet to a new folder, with a subfolder for each shard, and read them back."""
+    placed = shuffled(rows, shards, key, size, seed)
+    placed.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(placed.schema).parquet(folder)

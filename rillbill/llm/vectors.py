@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id`, `embedding` of the rows whose vector can be compared.
 
-    Left out are null vectors, zero vectors and those with null or non-finite components, and vectors of another
-    length than most.
+    Left out are null vectors, zero vectors and those with null or non-finite components, vectors of another length
+    than most, and rows without an id.
     """
     sound = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
+        "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
         " and exists(embedding, x -> x <> 0)")
     lengths = sound.groupBy(F.size("embedding").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), F.desc("length")).first()

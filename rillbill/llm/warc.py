@@ -55,13 +55,13 @@ def shared_payloads(pages: DataFrame) -> DataFrame:
     return payloads.join(shared, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record with the page as an HTTP response, or only its headers if it refers to another."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <urn:page:{'unknown' if page_id is None else page_id}>", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}"]
     if url:
         uri = re.sub(r"[\x00-\x20\x7f]", lambda match: f"%{ord(match[0]):02X}", url)
@@ -77,8 +77,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     """Write `pages` (`page_id`, `url`, `html`) as .warc.zst content, one file for each partition, to a new folder.
 
     The payload is the html in UTF-8, nothing for null. Of equal payloads of 100 bytes or more the page with
-    the smallest id is a response, the others revisit it. Repeated rows give repeated records; other columns
-    are ignored.
+    the smallest id is a response, the others revisit it. Repeated rows give repeated records. A page without
+    id is always a response, whose record is named <urn:page:unknown>. Other columns are ignored.
     """
     dictionary = train_dictionary(pages)
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
