@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillbill import sinks
 from rillbill.params import DEFAULT_BILLING_DATE, DEFAULT_CYCLES, DEFAULT_ZERO_USAGE, ReportParams
-from rillbill.plans import approx, audits, consumption, models, premises, report, stages
+from rillbill.plans import approx, audits, consumption, models, premises, report, stages, unbilled
 from rillbill.sources.tables import load_tables
 
 
@@ -115,6 +115,24 @@ def account_trace(spark: SparkSession, tables_dir: str, acct_num: str = "000100-
     return audits.account_trace(load_tables(spark, tables_dir), acct_num, _params(cycles, billing_date))
 
 
+def late_read_rebills(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                      billing_date: dt.date = DEFAULT_BILLING_DATE, zero_usage: int = DEFAULT_ZERO_USAGE) -> DataFrame:
+    """Sewer bills to correct because reads were posted only after the billing run."""
+    return report.late_read_rebills(load_tables(spark, tables_dir), _params(cycles, billing_date, zero_usage))
+
+
+# Service that nobody is billed for.
+
+def water_without_sewer(spark: SparkSession, tables_dir: str, billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
+    """Active water accounts at addresses without active sewer service, with their use of the last twelve months."""
+    return unbilled.water_without_sewer(load_tables(spark, tables_dir), _params(DEFAULT_CYCLES, billing_date))
+
+
+def unbilled_water_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose meters recorded water while no water rate was open."""
+    return unbilled.unbilled_water_use(load_tables(spark, tables_dir))
+
+
 # Report stages.
 
 def _stage(fn, with_params=True):

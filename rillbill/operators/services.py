@@ -54,14 +54,15 @@ def is_irrigation_free(misc_16) -> F.Column:
     return misc_16.isNotNull() & ~F.upper(misc_16).startswith("IRR")
 
 
-def active_accounts(accounts: DataFrame, cycles: Iterable[int]) -> DataFrame:
-    """Active accounts billed in one of the cycles."""
-    return (accounts
-            .where(is_active(F.col("acct_status")) & F.col("billing_cycle").isin(list(cycles)))
-            .select(*ACCOUNT, "lot_no", "billing_cycle"))
+def active_accounts(accounts: DataFrame, cycles: Iterable[int] | None) -> DataFrame:
+    """Active accounts billed in one of the cycles; with None all active ones, those without a cycle too."""
+    active = accounts.where(is_active(F.col("acct_status")))
+    if cycles is not None:
+        active = active.where(F.col("billing_cycle").isin(list(cycles)))
+    return active.select(*ACCOUNT, "lot_no", "billing_cycle")
 
 
-def active_services(tables: BillingTables, cycles: Iterable[int], prefixes: Iterable[str],
+def active_services(tables: BillingTables, cycles: Iterable[int] | None, prefixes: Iterable[str],
                     lot_filter=None, normalized: bool = True) -> DataFrame:
     """One row per open rate with a listed code prefix on an active account of the cycles, with lot details.
 
@@ -85,12 +86,12 @@ def active_services(tables: BillingTables, cycles: Iterable[int], prefixes: Iter
     )
 
 
-def sewer_services(tables: BillingTables, cycles: Iterable[int], normalized: bool = True) -> DataFrame:
+def sewer_services(tables: BillingTables, cycles: Iterable[int] | None, normalized: bool = True) -> DataFrame:
     """Open SB, SF and SW rates of active accounts in the cycles."""
     return active_services(tables, cycles, SEWER_PREFIXES, normalized=normalized)
 
 
-def water_services(tables: BillingTables, cycles: Iterable[int], normalized: bool = True) -> DataFrame:
+def water_services(tables: BillingTables, cycles: Iterable[int] | None, normalized: bool = True) -> DataFrame:
     """Open WA, WB and WF rates of active accounts in the cycles, on lots that are not irrigation-only.
 
     A lot with a NULL use marker drops its water rows just as an irrigation lot does.

@@ -150,8 +150,13 @@ class ReportStages:
         billing-year winter average. Sewer-only rows sum those over the distinct water accounts at the
         address; other rows take their own value, with a zero replaced by the zero-usage default.
         """
+        rows = self.with_corrected_consumption(self.classified, self.tables.meter_reads, "consumption")
+        return rows.select(*links.CLASSIFIED_COLUMNS, *self.extra_keys, "consumption")
+
+    def with_corrected_consumption(self, rows: DataFrame, meter_reads: DataFrame, name: str) -> DataFrame:
+        """Classified rows and, in the column `name`, their corrected consumption going by these reads."""
         p = self.params
-        flow = usage.billing_year_flow(self.tables.meter_reads, p.year_start, p.year_end)
+        flow = usage.billing_year_flow(meter_reads, p.year_start, p.year_end)
         winter = (usage.billing_year_winter_average(self.tables.winter_averages, p.year_start, p.year_end)
                   .select(*ACCOUNT, F.col("winter_average").alias("winter_value")))
         per_account = (services.water_accounts(self.water, self.keys).select(*ACCOUNT, *self.keys)
@@ -160,7 +165,6 @@ class ReportStages:
                       .agg(F.sum("flow").alias("addr_flow"), F.sum("winter_value").alias("addr_winter")))
         own = per_account.select(*ACCOUNT, F.col("flow").alias("own_flow"),
                                  F.col("winter_value").alias("own_winter")).distinct()
-        rows = self.classified
         joined = rows.join(at_address, self.keys, "left").join(own, ACCOUNT, "left")
         default = F.lit(p.zero_usage).cast(TOTAL)
 
@@ -171,9 +175,21 @@ class ReportStages:
                        .when((F.col("swr_only") == "Y") & (F.col("billing_type") == WINTER_AVERAGE), F.col("addr_winter"))
                        .when((F.col("swr_only") == "N") & (F.col("billing_type") == WINTER_AVERAGE), own_value("own_winter"))
                        .when((F.col("swr_only") == "N") & (F.col("billing_type") == MONTHLY_FLOW), own_value("own_flow")))
-        return joined.select(*links.CLASSIFIED_COLUMNS, *self.extra_keys,
-                             consumption.cast(TOTAL).alias("consumption"))
+        return joined.select(*rows.columns, consumption.cast(TOTAL).alias(name))
+
+    def late_read_rebills(self) -> DataFrame:
+        """Rows whose corrected consumption changes once reads posted since the billing date are known.
 
+        Only reads taken before the billing date count. Only monthly flow can change, so no other rows are worked out.
+        """
+        date = F.lit(dt.datetime.combine(self.params.billing_date, dt.time())).cast("timestamp_ntz")
+        taken = self.tables.meter_reads.where(F.col("read_dt") < date)
+        rows = self.unlinked.where(F.col("billing_type") == MONTHLY_FLOW)
+        rows = self.with_corrected_consumption(rows, taken.where(F.col("entered_at") < date), "billed")
+        rows = self.with_corrected_consumption(rows, taken, "restated")
+        return (rows.where(~F.col("billed").eqNullSafe(F.col("restated")))
+                .select("acct_num", "cycle", "serv_addr", "serv_code", "billing_type", "billed", "restated",
+                        (F.col("restated") - F.col("billed")).cast(TOTAL).alias("adjustment")))
 
     def correction_impact(self) -> DataFrame:
         """Sewer-only rows with faithful and corrected consumption side by side, and what drives the gap.
@@ -230,6 +246,11 @@ def correction_impact(tables: BillingTables, params: ReportParams = ReportParams
     return ReportStages(tables, params).correction_impact()
 
 
+def late_read_rebills(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
+    """Sewer bills to correct because reads were posted only after the billing run."""
+    return ReportStages(tables, params).late_read_rebills()
+
+
 def sewer_only_report(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
     """The flagship report: sewer-only accounts, their linked water accounts and the consumption to bill.
 
