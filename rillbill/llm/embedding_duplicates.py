@@ -1,7 +1,7 @@
 """Groups of near-duplicate embeddings, found through navigable small-world graphs.
 
-Vectors are dealt into shards, each with a graph of its own, and every vector searches every shard. Some searches are
-audited against all vectors of the shard, and the beam widens until they miss next to nothing. Links are verified
+Vectors are dealt into shards, each with a graph of its own, and every vector searches every shard. Searches that have
+links to find are audited against all vectors of the shard, and the beam widens until they miss next to nothing. Links are verified
 in double precision. A task sends on a spanning forest of the links it finds, not the links themselves, so large
 groups stay cheap.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillbill.llm.hnsw import TOGETHER, Graph
+from rillbill.llm.hnsw import LINKS, TOGETHER, Graph
 from rillbill.llm.storage import stored
 from rillbill.llm.vectors import for_each_block, matrix, usable_vectors
 from rillbill.operators.graph import component_labels
@@ -26,7 +26,7 @@ LEAST_SHARDS = 8
 BLOCK_ROWS = 100_000
 FIRST_BEAM = 16
 AUDITS = 256
-#: Share of the audited links that a beam must find.
+#: Share of an audited query's links that a beam must find on average.
 AUDITED = 0.99
 #: Cosines in single precision are off by less than this.
 ROUNDING = 1e-5
@@ -73,23 +73,56 @@ class _Links:
         row, node = np.nonzero(cosines >= self.threshold - ROUNDING)
         return self._verified(queries[row], node, cosines[row, node])
 
-    def found(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The links of some queries that a search with this beam finds.
+    def _too_wide(self, beam: int) -> bool:
+        """Whether a search looks at as many links as the shard has nodes, so that comparing with all costs less."""
+        return beam * 2 * LINKS >= len(self.points)
+
+    def searched(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The links of some queries that a search with this beam finds, and which queries have a beam full of links.
 
-        A beam that is full of links may hide more, so those queries are compared with the whole shard.
+        A full beam may hide more links, so none are returned for those queries.
         """
         nodes, cosines = self.graph.search(self.rough_asked[queries], beam)
         full = cosines[:, -1] >= self.threshold - ROUNDING
         row, column = np.nonzero((cosines >= self.threshold - ROUNDING) & ~full[:, None])
-        some = self._verified(queries[row], nodes[row, column], cosines[row, column])
+        return *self._verified(queries[row], nodes[row, column], cosines[row, column]), full
+
+    def found(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The links of some queries: by search, or by comparing with the whole shard where a beam is full or too wide."""
+        if self._too_wide(beam):
+            return self.exact(queries)
+        query, node, full = self.searched(queries, beam)
         rest = self.exact(queries[full]) if full.any() else (queries[:0], queries[:0])
-        return np.concatenate([some[0], rest[0]]), np.concatenate([some[1], rest[1]])
+        return np.concatenate([query, rest[0]]), np.concatenate([node, rest[1]])
+
+    def _audits(self) -> _Links:
+        """Queries to audit: AUDITS of the block's, and one made for each of AUDITS nodes, which it just links with.
+
+        Links may be rare between a block and a shard. The made queries have one each, and it is of the kind that is
+        hardest to find: they lean from their node towards a vector of the block as far as the threshold allows.
+        """
+        asked, nodes = (rows[np.unique(np.linspace(0, len(rows) - 1, AUDITS).astype(int))] for rows in (self.asked, self.points))
+        aside = np.resize(asked[::-1], nodes.shape)
+        aside = aside - (aside * nodes).sum(axis=1, keepdims=True) * nodes
+        aside /= np.maximum(np.sqrt((aside * aside).sum(axis=1, keepdims=True)), 1e-9)
+        cosine = min(self.threshold + ROUNDING, 1.0)
+        made = _unit(cosine * nodes + math.sqrt(1 - cosine * cosine) * aside)
+        return _Links(self.points, np.concatenate([asked, made]), self.graph, self.threshold)
 
     def audited_beam(self) -> int:
-        """The first beam that finds enough of the links of AUDITS queries, doubling from FIRST_BEAM."""
-        chosen = np.unique(np.linspace(0, len(self.asked) - 1, AUDITS).astype(int))
-        all_links, beam = len(self.exact(chosen)[0]), FIRST_BEAM
-        while beam < len(self.points) and len(self.found(chosen, beam)[0]) < AUDITED * all_links:
+        """The first beam, doubling from FIRST_BEAM, that finds enough of the links of an audited query on average.
+
+        Queries without links tell nothing, nor do those with a full beam, which are answered by comparing all.
+        """
+        audits, beam = self._audits(), FIRST_BEAM
+        every = np.arange(len(audits.asked))
+        links = np.bincount(audits.exact(every)[0], minlength=len(every))
+        while not self._too_wide(beam):
+            query, _, full = audits.searched(every, beam)
+            telling = (links > 0) & ~full
+            shares = np.bincount(query, minlength=len(every))[telling] / links[telling]
+            if not len(shares) or shares.mean() >= AUDITED:
+                break
             beam *= 2
         return beam
 

@@ -54,3 +54,30 @@ def test_duplicate_groups_equal_all_pairs(spark):
     assert rows.n_links[:len(points)].tolist() == (linked.sum(axis=1) - 1).tolist()
     assert rows.component_id[:len(points)].tolist() == component.tolist()
     assert rows.n_links[len(points):].tolist() == [0] * len(ODD) and rows.kept[len(points):].all()
+
+
+class NarrowGraph:
+    """Finds the nearest of the first nodes only, sixteen for each place in the beam."""
+
+    def __init__(self, points):
+        self.points = points
+
+    def search(self, queries, beam):
+        cosines = queries @ self.points[:16 * beam].T
+        nodes = np.argsort(-cosines, axis=1)[:, :beam]
+        return nodes, np.take_along_axis(cosines, nodes, 1)
+
+
+def test_the_beam_widens_where_links_are_rare_or_one_group_is_large():
+    random = np.random.default_rng(2)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    group = unit(np.ones((300, 32)) + random.normal(scale=0.05, size=(300, 32)))
+    points = np.concatenate([group, unit(random.normal(size=(2700, 32)))])
+    for others in (unit(random.normal(size=(3000, 32))), np.resize(group, (3000, 32))):
+        others[1:6] = points[-5:]  # not among the audited ones
+        links = embedding_duplicates._Links(points, others, NarrowGraph(points), 0.9)
+        query, node = links.found(np.arange(1, 6), links.audited_beam())
+        assert set(zip(query, node)) == {(i + 1, 2995 + i) for i in range(5)}
