@@ -2,76 +2,61 @@
 
 Each source's rows form blocks. A source with weight w must have its k-th block between the times k / w and
 (k + 1) / w; among the blocks released, the one with the earliest deadline comes next. At any point each source is
-then less than one block away from its share. With whole-number weights the schedule repeats, so one period of it
-is worked out and applied to all blocks. When a source runs out, the others keep their proportions.
+then less than one block away from its share. When a source runs out, the others keep their proportions.
+The schedule is made on the driver, one step for each block; the rows stay on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from array import array
+from bisect import bisect_right
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Blocks in one period of the schedule; weights are rounded to this fraction.
-PERIOD = 400
 BLOCK_ROWS = 100
 ROUNDING = 1e-9
+#: Share of all weights that a source has at least, so that none is left out.
+LEAST_SHARE = 1e-9
 
 
-def earliest_deadline_first(quotas: Column, available: Column) -> Column:
-    """The number of the source that each slot of one period goes to.
+def earliest_deadline_first(weights: list[float], blocks: list[int]) -> tuple[array, array]:
+    """For each slot of the mix the number of the source that it goes to, and which of that source's blocks it holds.
 
-    `quotas` (array of long) are the weights, `available` the blocks that each source has, its quota at most. Time
-    runs from 0 to 1 over a full period. Block k of a source with quota q is released in the slot that time k / q
-    falls into, and due by (k + 1) / q. Ties go to the source listed first. Once a source with less than its quota
-    has run out, time runs faster for the others, so that they keep their proportions.
-    """
-    total = F.aggregate(available, F.lit(0).cast("long"), lambda blocks, more: blocks + more)
-
-    def serve(state: Column, _: Column) -> Column:
-        sources = F.arrays_zip(state["given"].alias("given"), quotas.alias("quota"), available.alias("available"))
-        left = F.filter(F.transform(sources, lambda each, i: F.struct(each["given"], each["quota"], each["available"], i.alias("i"))),
-                        lambda each: each["given"] < each["available"])
-        going = F.filter(sources, lambda each: (each["given"] < each["available"]) | (each["available"] == each["quota"]))
-        slot = 1 / F.aggregate(going, F.lit(0).cast("long"), lambda weight, each: weight + each["quota"])
-        waiting = F.transform(left, lambda each: F.struct(
-            (each["given"] / each["quota"] + ROUNDING >= state["now"] + slot).alias("early"),
-            ((each["given"] + 1) / each["quota"]).alias("due"), each["i"].alias("i")))
-        chosen = F.array_min(waiting)["i"]
-        given = F.transform(state["given"], lambda done, i: done + (i == chosen).cast("long"))
-        return F.struct(given.alias("given"), F.concat(state["order"], F.array(chosen)).alias("order"),
-                        (state["now"] + slot).alias("now"))
-
-    start = F.struct(F.transform(quotas, lambda _: F.lit(0).cast("long")).alias("given"),
-                     F.array().cast("array<int>").alias("order"), F.lit(0.0).alias("now"))
-    slots = F.when(total > 0, F.sequence(F.lit(1).cast("long"), total)).otherwise(F.array().cast("array<long>"))
-    return F.aggregate(slots, start, serve, lambda state: state["order"])
-
-
-def _schedule(sources: DataFrame) -> DataFrame:
-    """Where the blocks of each source go: one row for each source, phase and block of a period.
-
-    `sources` has `source`, `blocks` and `quota` (blocks in a period). All periods of a phase are alike: a phase
-    ends where some source has no full quota left. Returns `source`, `nth` (block within its period), `period` (first
-    of the phase), `until`, `start` (slots before the phase), `length` (of its periods) and `place`. The size
-    depends on the number of sources and PERIOD, not on the rows.
+    Source i has `blocks[i]` blocks. Time runs so that a source with weight w has its share of w blocks in each unit
+    of time until it runs out; the fewer sources are left, the less of them all fits into a unit. A block may come
+    from the slot on in which its time begins. Ties go to the source listed first.
     """
-    listed = sources.agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "quota"))).alias("all"))
-    full = F.transform("all", lambda each: F.floor(each["blocks"] / each["quota"]))
-    ends = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), full, F.transform(full, lambda n: n + 1))))
-    phases = (listed.select("all", F.posexplode(ends).alias("phase", "period"), ends.alias("ends"))
-              .withColumn("until", F.get("ends", F.col("phase") + 1)).where("until is not null"))
-    left = F.transform("all", lambda each: F.greatest(F.lit(0).cast("long"), F.least(
-        each["quota"], each["blocks"] - F.col("period") * each["quota"])))
-    phases = phases.withColumn("available", left).withColumn(
-        "order", earliest_deadline_first(F.transform("all", lambda each: each["quota"]), F.col("available")))
-    phases = phases.withColumn("length", F.size("order").cast("long"))
-    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    slots = F.coalesce(F.sum(F.col("length") * (F.col("until") - F.col("period"))).over(before), F.lit(0))
-    placed = (phases.withColumn("start", slots)
-              .select("all", "period", "until", "start", "length", F.posexplode("order").alias("place", "number")))
-    nth = F.row_number().over(Window.partitionBy("period", "number").orderBy("place")) - 1
-    return placed.select(F.get("all", F.col("number"))["source"].alias("source"), nth.cast("long").alias("nth"),
-                         "period", "until", "start", "length", "place")
+    ends = sorted((count / weight, weight) for weight, count in zip(weights, blocks) if count)
+    times = [0.0, *(end for end, _ in ends)]
+    rates = [*accumulate(weight for _, weight in reversed(ends))][::-1]
+    slots = [0.0, *accumulate((end - start) * rate for start, end, rate in zip(times, times[1:], rates))]
+
+    def released(source: int, block: int) -> int:
+        time = block / weights[source]
+        phase = min(bisect_right(times, time), len(rates)) - 1
+        return int((slots[phase] + (time - times[phase]) * rates[phase]) * (1 + ROUNDING / 1000) + ROUNDING)
+
+    waiting = [(0, source) for source, count in enumerate(blocks) if count]
+    heapify(waiting)
+    ready: list[tuple[float, int]] = []
+    given, order, places = [0] * len(blocks), array("i"), array("q")
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            source = heappop(waiting)[1]
+            heappush(ready, ((given[source] + 1) / weights[source], source))
+        source = heappop(ready)[1]
+        order.append(source)
+        places.append(given[source])
+        given[source] += 1
+        if given[source] < blocks[source]:
+            heappush(waiting, (released(source, given[source]), source))
+    return order, places
 
 
 def mixed(rows: DataFrame, source: str, key: str, weights: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
@@ -83,8 +68,9 @@ def mixed(rows: DataFrame, source: str, key: str, weights: dict[str, float] | No
     weights each source counts by the square root of its size, which lifts small sources. Sorting by `slot`
     and `place` gives the mix. No row is left out or repeated.
     """
+    spark = rows.sparkSession
     order = F.xxhash64(F.lit(seed), F.col(key))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("source"), order.alias("order"))
     dealt = dealt.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     dealt = dealt.withColumn("part", F.floor((F.col("order") / 2.0 ** 64 + 0.5) * parts).cast("int"))
@@ -92,28 +78,25 @@ def mixed(rows: DataFrame, source: str, key: str, weights: dict[str, float] | No
     running = F.sum("rows").over(Window.partitionBy("source").orderBy("part")) - F.col("rows")
     starts = counts.select("source", "part", running.alias("before"))
 
-    totals = counts.groupBy("source").agg(F.sum("rows").alias("rows"))
+    totals = sorted(tuple(each) for each in dealt.groupBy("source").count().collect())
     if weights:
-        named = F.create_map(*[F.lit(each) for name, weight in weights.items() for each in (f"={name}", float(weight))])
-        totals = totals.withColumn("weight", F.coalesce(F.get(F.array(named), F.lit(0))[F.col("source")],
-                                                        F.lit(float(min(weights.values())))))
+        named = {f"={name}": float(weight) for name, weight in weights.items()}
+        shares = [named.get(name, min(named.values())) for name, _ in totals]
     else:
-        totals = totals.withColumn("weight", F.sqrt("rows"))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    sources = totals.select("source", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"),
-                            F.greatest(F.lit(1), F.round(share * PERIOD)).cast("long").alias("quota"))
+        shares = [math.sqrt(count) for _, count in totals]
+    least = LEAST_SHARE * sum(shares) or 1.0
+    numbers, places = earliest_deadline_first([max(share, least) for share in shares],
+                                              [-(-count // BLOCK_ROWS) for _, count in totals])
+    schedule = spark.createDataFrame(pa.table({
+        "number": np.frombuffer(numbers, np.int32), "block": np.frombuffer(places, np.int64),
+        "slot": np.arange(len(numbers), dtype=np.int64)}))
+    sources = spark.createDataFrame([(name, i) for i, (name, _) in enumerate(totals)], "source string, number int")
 
     rank = F.row_number().over(Window.partitionBy("source", "part").orderBy("order")) - 1 + F.col("before")
     blocks = (dealt.join(starts, ["source", "part"]).withColumn("rank", rank).join(sources, "source")
-              .withColumn("block", F.floor(F.col("rank") / BLOCK_ROWS))
-              .withColumn("nth", F.col("block") % F.col("quota"))
-              .withColumn("turn", F.floor(F.col("block") / F.col("quota"))))
-    schedule = _schedule(sources)
-    here = blocks["source"].eqNullSafe(schedule["source"]) & (blocks["nth"] == schedule["nth"])
-    inside = (blocks["turn"] >= schedule["period"]) & (blocks["turn"] < schedule["until"])
-    slot = F.col("start") + (F.col("turn") - F.col("period")) * F.col("length") + schedule["place"]
-    return blocks.join(schedule, here & inside).select(
-        "row", slot.alias("slot"), (F.col("rank") % BLOCK_ROWS).cast("int").alias("place"))
+              .withColumn("block", F.floor(F.col("rank") / BLOCK_ROWS)))
+    return blocks.join(schedule, ["number", "block"]).select(
+        "row", "slot", (F.col("rank") % BLOCK_ROWS).cast("int").alias("place"))
 
 
 def in_mixed_order(rows: DataFrame, source: str, key: str, weights: dict[str, float] | None = None) -> DataFrame:

@@ -158,13 +158,23 @@ def test_shards_are_even_whole_and_shuffled(spark, scratch):
     assert sharding.shuffled(docs.limit(0), 7, "doc_id", "1").count() == 0
 
 
-def test_each_source_stays_within_a_block_of_its_share(spark):
-    quotas = [40, 25, 13, 1, 1, 0]
-    weights = F.array(*[F.lit(q).cast("long") for q in quotas])
-    row = spark.range(1).select(mixing.earliest_deadline_first(weights, weights)).first()
-    given = np.cumsum(np.array(row[0])[:, None] == np.arange(len(quotas)), axis=0)
-    shares = np.outer(np.arange(1, 81), np.array(quotas) / 80)
-    assert np.abs(given - shares).max() < 1 and given[-1].tolist() == quotas
+@pytest.mark.parametrize("weights, blocks", [
+    ([40, 25, 13, 1, 1, 0], [40, 25, 13, 1, 1, 0]),
+    ([500 ** 0.5] + [1000 ** 0.5 / 38 ** 0.5] * 19, [50_000] + [5_300] * 19),
+    ([1000, 1], [60_000, 60]),
+    ([1 / (3 + i) for i in range(900)], [100_000 // (3 + i) for i in range(900)]),
+], ids=["whole", "hot", "uneven", "many"])
+def test_each_source_stays_within_a_block_of_its_share(weights, blocks):
+    order, places = map(np.array, mixing.earliest_deadline_first(weights, blocks))
+    assert np.bincount(order, minlength=len(blocks)).tolist() == blocks
+    until = int(min(count / weight for weight, count in zip(weights, blocks) if count) * sum(weights) + 1e-6)
+    for source, weight in enumerate(weights):
+        slots = np.flatnonzero(order == source)
+        assert places[slots].tolist() == list(range(blocks[source]))
+        slots = slots[slots < until]
+        # The share just before and just after each of the source's slots, where it is furthest off.
+        before, after = (np.arange(len(slots)) + late - (slots + late) * weight / sum(weights) for late in (0, 1))
+        assert before.min(initial=0) > -1 and after.max(initial=0) < 1
 
 
 def test_mixing_keeps_every_row(spark):
