@@ -36,9 +36,14 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens, packed as little-endian 32-bit numbers in `ids`."""
+    """The documents' tokens, packed as little-endian 32-bit numbers in `ids`, with their `slot` and `place` in the mix.
+
+    Files keep no order among each other, so sort by `slot` and `place` to read the documents as mixed.
+    """
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.encode_texts(docs, vocabulary)
+    mixed = mixing.mixed(docs.select("doc_id", "source", "text"), "source", "doc_id")
+    placed = mixed.select(F.struct("row.doc_id", "slot", "place").alias("doc_id"), "row.text")
+    return bpe.encode_texts(placed, vocabulary).select("doc_id.doc_id", "ids", "doc_id.slot", "doc_id.place")
 
 
 STAGES = [
