@@ -2,7 +2,8 @@
 
 Some patterns are secrets on their own. Others, such as a bare random string, an account name or a server address,
 are common in harmless text. Those weak candidates are reported only where complementary parts of one credential
-meet: intervals of text around each part are joined, and a candidate counts if its partners lie inside.
+meet: intervals of text around each part are joined, and a candidate counts if its partners lie inside. An interval
+spans the braces, the section and the paragraph that the part stands in.
 """
 
 from __future__ import annotations
@@ -29,14 +30,72 @@ IDENTIFIER = re.compile(r"""(?:client|account|app|user|access_?key)_?(?:id|name)
 #: A long run with a digit and letters of both cases.
 SECRET = re.compile(r"(?<![\w+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}")
 ENDPOINT = re.compile(r"""\b(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+""", re.IGNORECASE)
-#: Characters between two parts that still belong to one credential.
+#: The same with underscores and hyphens, as in tokens that start with the name of their service.
+TOKEN = re.compile(r"(?<![\w+/-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{32,}={0,2}")
+#: A whole key, with headers and the short last line.
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:[^-]|-(?!----))+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----")
+#: Characters between two parts that belong to one credential wherever they stand.
 REACH = 200
-
-
-def _near(part: Span, others: list[Span]) -> bool:
-    """Whether one of the sorted, disjoint spans lies within REACH characters of the part."""
-    after = bisect_right(others, (part[1] + REACH, 0))
-    return after > 0 and others[after - 1][1] >= part[0] - REACH
+BRACE = re.compile(r"[{}]")
+#: The first line of a section: a name in square brackets or a heading after number signs.
+HEADING = re.compile(r"^[^\S\n]*(?:\[[^\]\n]+\][^\S\n]*$|#{1,6}[^\S\n])", re.MULTILINE)
+#: What parts paragraphs: an empty line or a gap as wide as a line.
+GAP = re.compile(r"\n[^\S\n]*\n|[^\S\n]{80,}")
+
+
+def _meets(part: Span, others: list[Span]) -> bool:
+    """Whether the part overlaps or touches one of the sorted, disjoint spans."""
+    after = bisect_right(others, (part[1], float("inf")))
+    return after > 0 and others[after - 1][1] >= part[0]
+
+
+class _Scopes:
+    """The intervals of a text in which the parts of one credential may stand."""
+
+    def __init__(self, text: str):
+        self.size = len(text)
+        self.headings = [match.start() for match in HEADING.finditer(text)]
+        self.gaps = [match.span() for match in GAP.finditer(text)]
+        self.braces, self.inside = self._braces(text)
+
+    @staticmethod
+    def _braces(text: str) -> tuple[list[int], list[Span | None]]:
+        """Where braces stand, and the innermost closed pair that the text after each of them is in."""
+        places, opened, parents, ends, latest = [], [], {}, {}, []
+        for match in BRACE.finditer(text):
+            place = match.start()
+            if match[0] == "{":
+                parents[place] = opened[-1] if opened else None
+                opened.append(place)
+            elif opened:
+                ends[opened.pop()] = place + 1
+            places.append(place)
+            latest.append(opened[-1] if opened else None)
+        pairs: dict[int | None, Span | None] = {None: None}
+        for start, parent in parents.items():
+            pairs[start] = (start, ends[start]) if start in ends else pairs[parent]
+        return places, [pairs[start] for start in latest]
+
+    def around(self, part: Span) -> Span:
+        """The interval that a part's partners may stand in."""
+        start, end = part
+        gap, next_gap = bisect_right(self.gaps, part), bisect_right(self.gaps, (end, 0))
+        heading, next_heading = bisect_right(self.headings, start), bisect_right(self.headings, end)
+        brace = bisect_right(self.braces, start)
+        starts = [start - REACH, self.gaps[gap - 1][1] if gap else 0]
+        ends = [end + REACH, self.gaps[next_gap][0] if next_gap < len(self.gaps) else self.size]
+        if heading:
+            starts.append(self.headings[heading - 1])
+            ends.append(self.headings[next_heading] - 1 if next_heading < len(self.headings) else self.size)
+        if brace and self.inside[brace - 1]:
+            starts.append(self.inside[brace - 1][0])
+            ends.append(self.inside[brace - 1][1])
+        return min(starts), max(ends)
+
+    def partnered(self, parts: list[Span], others: list[Span]) -> list[Span]:
+        """The parts that stand in the interval of one of the others or have one of them in their own."""
+        reached = _merged([self.around(other) for other in others])
+        return [part for part in parts if _meets(part, reached) or _meets(self.around(part), others)]
 
 
 def _apart(found: Iterator[re.Match], taken: list[Span]) -> list[Span]:
@@ -65,7 +124,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in the whole text, by start and then in the order of KINDS.
 
     Positions count characters; the end is exclusive. A weak secret needs an identifier nearby, a weak
-    identifier needs a secret, and an endpoint needs both. A null or empty text has none.
+    identifier needs a secret, and an endpoint needs both. Nearby means in the same braces, section or paragraph, or
+    within REACH characters. A null or empty text has none.
     """
     if not text:
         return []
@@ -79,13 +139,15 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     named = (_apart(IDENTIFIER.finditer(text), strong)
              if any(word in lowered for word in ("id", "name")) and ("=" in text or ":" in text) else [])
     identifiers = _merged(access, named)
-    bare = [span for span in _apart(SECRET.finditer(text), _merged(strong, named)) if _near(span, identifiers)
-            ] if identifiers else []
+    taken = _merged(strong, named)
+    bare = _merged(*(_apart(pattern.finditer(text), taken) for pattern in (SECRET, TOKEN, PRIVATE_KEY))) if identifiers else []
+    scopes = _Scopes(text) if identifiers and (assign or hexadecimal or bare) else None
+    bare = scopes.partnered(bare, identifiers) if scopes else []
     secrets = _merged(assign, hexadecimal, bare)
-    named = [span for span in named if _near(span, secrets)]
+    named = scopes.partnered(named, secrets) if scopes else []
     identifiers = _merged(access, named)
-    endpoints = ([span for span in _apart(ENDPOINT.finditer(text), _merged(strong, named, bare))
-                  if _near(span, identifiers) and _near(span, secrets)] if identifiers and secrets else [])
+    endpoints = (scopes.partnered(scopes.partnered(_apart(ENDPOINT.finditer(text), _merged(strong, named, bare)), identifiers), secrets)
+                 if identifiers and secrets else [])
     groups = zip(range(len(KINDS)), (assign, access, hexadecimal, named, bare, endpoints))
     return [(KINDS[kind], start, end) for start, kind, end
             in sorted((start, kind, end) for kind, spans in groups for start, end in spans)]

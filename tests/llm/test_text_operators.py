@@ -114,6 +114,24 @@ def test_secrets_need_their_partners():
     assert secrets.find_secrets(None) == secrets.find_secrets("") == []
 
 
+def test_long_and_distant_parts_of_credentials_are_found():
+    # Keys, tokens and names made up for this test.
+    pick = random.Random(0)
+    lines = ["".join(pick.choices("abcdefgXYZABC0123456789+/", k=64)) for _ in range(25)] + ["aB3x=="]
+    key = "-----BEGIN PRIVATE KEY-----\\n" + "\\n".join(lines) + "\\n-----END PRIVATE KEY-----"
+    account = f'{{"type": "service_account",\n\n "private_key": "{key}\\n",\n\n "client_id": "1234567"}}'
+    assert [(kind, account[start:end]) for kind, start, end in secrets.find_secrets(account)] == [
+        ("secret", key), ("identifier", 'client_id": "1234567')]
+    assert secrets.find_secrets(key) == []
+    for token in ("ghp_" + "aB3dE5" * 6, "sk_live_" + "aB3dE5" * 4):
+        assert secrets.find_secrets(f"user_name: river {token}") == [("identifier", 0, 16), ("secret", 17, 17 + len(token))]
+    bare, filling = "Zx9" + "aB3dE5" * 6, "color = green\n\n" * 30
+    for text, kinds in ((f"[store]\nuser_id = river\n{filling}{bare}", 2), (f"[store]\nuser_id = river\n{filling}[other]\n{bare}", 0),
+                        (f"user_id = river {'and so on ' * 50}{bare}", 2), (f"user_id = river\n{filling}{bare}", 0),
+                        (f"{{user_id: river\n{filling}{{{bare}}}}}", 2), (f"{{user_id: river}}\n{filling}{{{bare}}}", 0)):
+        assert len(secrets.find_secrets(text)) == kinds, text
+
+
 def test_redaction_removes_secrets_only(spark):
     docs = documents(spark, ["secret=abcdefgh then text", None, "clean"])
     texts = [row[0] for row in docs.orderBy("doc_id").select(secrets.redacted(F.col("text"))).collect()]
