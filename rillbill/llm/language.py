@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillbill.llm.ngrams import document_frequencies, ngram_features
-from rillbill.llm.sampling import about
+from rillbill.llm.sampling import PARTS, about
 from rillbill.llm.storage import stored
 
 UNDETERMINED = "und"
@@ -24,6 +24,8 @@ SIZES = (1, 2, 3)
 BITS = 16
 EPOCHS = 3
 RATE, SMOOTHING, L1, L2 = 500.0, 1.0, 1e-4, 1e-4
+#: Texts of each language that the sample has at least, or all where there are fewer.
+LEAST_TEXTS = 100
 TEMPERATURES = np.geomspace(0.02, 20, 61)
 
 
@@ -94,7 +96,8 @@ def fit_language(texts: DataFrame, max_texts: int = 6_000) -> LanguageModel:
     """Learn from `texts`: `doc_id`, `text` and `lang`, where a null `lang` is not learned from.
 
     Document frequencies are counted over all these texts. The weights are learned from about `max_texts`
-    of them, chosen by a hash of their id; every fifth of those is set aside for the temperature.
+    of them, chosen by a hash of their id, and for rare languages from more: about LEAST_TEXTS of each language, or
+    all where there are fewer. Every fifth of a language's texts is set aside for the temperature.
     Without any such text the model predicts nothing but "und".
     """
     known = texts.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
@@ -111,7 +114,9 @@ def fit_language(texts: DataFrame, max_texts: int = 6_000) -> LanguageModel:
                 "lang": batch["lang"], "features": pa.array([f.tobytes() for f, _ in found], pa.binary()),
                 "counts": pa.array([c.tobytes() for _, c in found], pa.binary())})
 
-    chosen = known.where(about(max_texts, int(total), "doc_id")).select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    rare = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) * F.col("size") < PARTS * LEAST_TEXTS
+    chosen = known.join(F.broadcast(sizes), "lang").where(about(max_texts, int(total), "doc_id") | rare).select("lang", "text")
     sample = stored(chosen.mapInArrow(features, "lang string, features binary, counts binary"), "language-sample")
     found = sorted((row["lang"], bytes(row["features"]), bytes(row["counts"])) for row in sample.collect())
     found = [row for row in found if row[1]]
@@ -121,8 +126,9 @@ def fit_language(texts: DataFrame, max_texts: int = 6_000) -> LanguageModel:
     if not rows:
         return LanguageModel([], idf, np.zeros((2 ** BITS, 0)), np.zeros(0), 1.0)
 
-    aside = rows[::5] if len(rows) >= 50 else []
-    learned = [row for i, row in enumerate(rows) if i % 5] if aside else rows
+    firsts = {label: i for i, (label, _, _) in reversed([*enumerate(rows)])}
+    fifth = [len(rows) >= 50 and (i - firsts[row[0]]) % 5 == 4 for i, row in enumerate(rows)]
+    aside, learned = ([row for row, is_fifth in zip(rows, fifth) if is_fifth == wanted] for wanted in (True, False))
     weights, bias = _follow_the_leader(learned, idf, len(languages))
     model = LanguageModel(languages, idf.astype(np.float32), weights.astype(np.float32), bias, 1.0)
     if not aside:

@@ -53,6 +53,17 @@ def test_language_is_learned_and_undetermined_without_letters(spark):
     assert [row[0] for row in nothing] == ["und"]
 
 
+def test_rare_languages_are_learned(spark):
+    pick = random.Random(0)
+    words = {"aa": ["kalo", "mira", "suto"], "bb": ["wrenth", "shold", "grimp"], "cc": ["zyxu", "quoj", "vypz"]}
+    langs = ["aa", "bb"] * 2000 + ["cc"] * 20
+    docs = documents(spark, [" ".join(pick.choices(words[lang], k=20)) for lang in langs])
+    known = docs.withColumn("lang", F.when(F.col("doc_id") >= 4000, "cc").when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
+    model = language.fit_language(known, max_texts=40)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert [model.predict(" ".join(words[lang] * 5))[0] for lang in words] == list(words)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
