@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillbill import sinks
 from rillbill.params import DEFAULT_BILLING_DATE, DEFAULT_CYCLES, DEFAULT_ZERO_USAGE, ReportParams
-from rillbill.plans import approx, audits, consumption, models, premises, report, stages, unbilled
+from rillbill.plans import (approx, audits, bills, codes, consumption, history, meters, models, premises, report, shifts, stages,
+                            unbilled)
 from rillbill.sources.tables import load_tables
 
 
@@ -121,8 +123,92 @@ def late_read_rebills(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLE
     return report.late_read_rebills(load_tables(spark, tables_dir), _params(cycles, billing_date, zero_usage))
 
 
+# Sewer bills.
+
+def sewer_billing_file(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                       billing_date: dt.date = DEFAULT_BILLING_DATE, zero_usage: int = DEFAULT_ZERO_USAGE,
+                       output: str | None = None) -> DataFrame:
+    """One consumption to bill for each sewer account, with shared totals split and a status.
+
+    With `output`, accounts that can be billed go to a table of bills and all others to a table of exceptions (see
+    `written_bills`); a rerun with the same parameters replaces both.
+    """
+    p = _params(cycles, billing_date, zero_usage)
+    rows = bills.sewer_billing_file(load_tables(spark, tables_dir), p)
+    if output is None:
+        return rows
+    written = rows.withColumn("part", F.when(F.col("status") == "OK", "bills").otherwise("exceptions"))
+    sinks.write_split_run(written, output, p.run_key(), "part")
+    billed, exceptions = written_bills(spark, output, cycles, billing_date, zero_usage)
+    return billed.unionByName(exceptions)
+
+
+def written_bills(spark: SparkSession, output: str, cycles=DEFAULT_CYCLES, billing_date: dt.date = DEFAULT_BILLING_DATE,
+                  zero_usage: int = DEFAULT_ZERO_USAGE) -> tuple[DataFrame, DataFrame]:
+    """The bills and the exceptions that `sewer_billing_file` wrote to `output` for these parameters."""
+    run = sinks.read_split_run(spark, output, _params(cycles, billing_date, zero_usage).run_key(), bills.BILL_SCHEMA, "part")
+    return run.where("part = 'bills'").drop("part"), run.where("part = 'exceptions'").drop("part")
+
+
+def sewer_bill_breakdown(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                         billing_date: dt.date = DEFAULT_BILLING_DATE, zero_usage: int = DEFAULT_ZERO_USAGE) -> DataFrame:
+    """The water accounts behind each sewer account's total, with the amount each adds and its date."""
+    return bills.sewer_bill_breakdown(load_tables(spark, tables_dir), _params(cycles, billing_date, zero_usage))
+
+
+def billing_control_totals(spark: SparkSession, tables_dir: str, cycles=DEFAULT_CYCLES,
+                           billing_date: dt.date = DEFAULT_BILLING_DATE, zero_usage: int = DEFAULT_ZERO_USAGE) -> DataFrame:
+    """Accounts, exceptions and consumption of the sewer bills by every combination of cycle, billing type and flag."""
+    return bills.billing_control_totals(sewer_billing_file(spark, tables_dir, cycles, billing_date, zero_usage))
+
+
+#: Billing runs that a new history starts with: the first of each month.
+FIRST_RUNS = tuple(dt.date(2024, month, 1) for month in range(2, 10))
+
+
+def sewer_bill_history(spark: SparkSession, tables_dir: str, run_dates=FIRST_RUNS, cycles=DEFAULT_CYCLES,
+                       zero_usage: int = DEFAULT_ZERO_USAGE, history_dir: str | None = None) -> DataFrame:
+    """Which consumption applied to each sewer bill from which billing run to which.
+
+    Each run extends the history at `history_dir`; without it a new one is begun in the session's checkpoint folder.
+    """
+    tables = load_tables(spark, tables_dir)
+    history_dir = history_dir or sinks.new_folder(spark, "sewer-bill-history")
+    for date in sorted(run_dates):
+        history.record_run(history.bills_as_run(tables, _params(cycles, date, zero_usage)), history_dir, date)
+    return history.bill_history(spark, history_dir)
+
+
+# Meters over time.
+
+def final_bill_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage of each meter from its last read to the day on which the account's water service closed."""
+    return meters.final_bill_usage(load_tables(spark, tables_dir))
+
+
+def doubly_assigned_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters read for two accounts over the same time, with what each account was billed meanwhile."""
+    return meters.doubly_assigned_meters(load_tables(spark, tables_dir))
+
+
+def register_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed usage beside what the dial shows, for each stretch between replaced or rolled-over registers."""
+    return meters.register_epochs(load_tables(spark, tables_dir))
+
+
+def usage_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months from which an account's use changed for a year or longer."""
+    return shifts.usage_shifts(load_tables(spark, tables_dir))
+
+
 # Service that nobody is billed for.
 
+def missing_rate_codes(spark: SparkSession, tables_dir: str, least_support: float = codes.LEAST_SUPPORT,
+                       least_share: float = codes.LEAST_SHARE) -> DataFrame:
+    """Rate codes that an active account lacks although nearly all accounts with some of its other codes have them."""
+    return codes.missing_rate_codes(load_tables(spark, tables_dir), least_support, least_share)
+
+
 def water_without_sewer(spark: SparkSession, tables_dir: str, billing_date: dt.date = DEFAULT_BILLING_DATE) -> DataFrame:
     """Active water accounts at addresses without active sewer service, with their use of the last twelve months."""
     return unbilled.water_without_sewer(load_tables(spark, tables_dir), _params(DEFAULT_CYCLES, billing_date))
@@ -250,6 +336,17 @@ def approx_heavy_addresses(spark: SparkSession, tables_dir: str, year: int = 202
     return approx.approx_heavy_addresses(load_tables(spark, tables_dir), year, k)
 
 
+def served_accounts_by_period(spark: SparkSession, tables_dir: str, span: int = 12, summaries_dir: str | None = None) -> DataFrame:
+    """Distinct accounts that each billing cycle served in the `span` months up to each month, from monthly summaries.
+
+    The summaries are written to `summaries_dir`, by default a new folder in the session's checkpoint folder.
+    `approx.served_accounts` answers other spans from them without the reads.
+    """
+    summaries_dir = summaries_dir or sinks.new_folder(spark, "served-accounts")
+    approx.write_served_accounts(load_tables(spark, tables_dir), summaries_dir)
+    return approx.served_accounts(spark, summaries_dir, span)
+
+
 def approx_usage_quantiles(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """Median and high percentiles of monthly account consumption per unit type."""
     return approx.approx_usage_quantiles(load_tables(spark, tables_dir), year)

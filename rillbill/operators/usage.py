@@ -134,10 +134,11 @@ def billing_year_flow(meter_reads: DataFrame, start: dt.date, end: dt.date) -> D
     """Each account's consumption at its latest read of the billing year.
 
     Sum over the distinct (meter, read_dt, consumption) reads at the account's greatest read_dt in the
-    year; meters stay apart, so equal same-day reads on two meters both count. NULL if all are NULL.
+    year; meters stay apart, so equal same-day reads on two meters both count. NULL if all are NULL. `read_dt` is the
+    time of these reads.
     """
     reads = meter_reads.where(in_year_ts(F.col("read_dt"), start, end))
     newest = latest_per_key(reads, [*ACCOUNT, "ub_meter_con_id"], "read_dt")
     latest = newest.select(*ACCOUNT, "ub_meter_con_id", "read_dt", "consumption").distinct()
     flows = latest.groupBy(*ACCOUNT, "read_dt").agg(F.sum("consumption").alias("flow"))
-    return latest_per_key(flows, ACCOUNT, "read_dt").select(*ACCOUNT, "flow")
+    return latest_per_key(flows, ACCOUNT, "read_dt").select(*ACCOUNT, "flow", "read_dt")

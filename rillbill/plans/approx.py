@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillbill.functions.classify import unit_type
 from rillbill.operators import services, usage
 from rillbill.operators.services import ACCOUNT
-from rillbill.plans.consumption import address_monthly_consumption, monthly_totals, with_lot
+from rillbill.plans.consumption import address_monthly_consumption, month_index, monthly_totals, with_lot
 from rillbill.sources.tables import BillingTables
 
 # Rank accuracy of the percentile sketch: its rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100_000
+# Distinct accounts are counted exactly up to 2 to this power, and beyond with a standard error below 1 %.
+SKETCH_SIZE = 14
 
 
 def approx_accounts_per_address(tables: BillingTables) -> DataFrame:
@@ -60,3 +62,27 @@ def approx_usage_quantiles(tables: BillingTables, year: int = 2023) -> DataFrame
     return (rows.groupBy("unit_type").agg(F.count(F.lit(1)).alias("n_months"), q.alias("q"))
             .select("unit_type", "n_months", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def write_served_accounts(tables: BillingTables, summaries_dir: str) -> None:
+    """Store, for each billing cycle and calendar month, a sketch of the distinct accounts that were read.
+
+    Sketches are built where the reads lie and merged, so a busy cycle sends no accounts to one task.
+    """
+    account = F.concat_ws("-", *ACCOUNT)
+    reads = (tables.meter_reads.where(F.col("read_dt").isNotNull())
+             .select(*ACCOUNT, F.year("read_dt").alias("year"), F.month("read_dt").alias("month"))
+             .select(*ACCOUNT, month_index().alias("m")))
+    (reads.join(tables.accounts.select(*ACCOUNT, "billing_cycle").distinct(), ACCOUNT).groupBy("billing_cycle", "m")
+     .agg(F.theta_sketch_agg(account, SKETCH_SIZE).alias("accounts")).write.mode("overwrite").parquet(summaries_dir))
+
+
+def served_accounts(spark: SparkSession, summaries_dir: str, span: int = 12) -> DataFrame:
+    """Distinct accounts read in the `span` calendar months up to each month, from the stored sketches alone."""
+    months = spark.read.parquet(summaries_dir).select("*", F.explode(F.sequence("m", F.col("m") + (span - 1))).alias("until"))
+    counted = (months.groupBy("billing_cycle", "until")
+               .agg(F.theta_sketch_estimate(F.theta_union_agg("accounts", SKETCH_SIZE)).cast("double").alias("approx_accounts"),
+                    F.min(F.col("until") - F.col("m")).alias("since_last")))
+    return counted.where("since_last = 0").select(
+        "billing_cycle", F.floor(F.col("until") / 12).cast("int").alias("year"),
+        (F.col("until") % 12 + 1).cast("int").alias("month"), "approx_accounts")

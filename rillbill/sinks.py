@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,3 +47,25 @@ def write_parts(df: DataFrame, path: str, column: str, values: Iterable[int]) ->
 def read_run(spark, path: str, run_key: str) -> DataFrame:
     """Read back the rows one parameter set wrote with `write_run`."""
     return spark.read.parquet(f"{path.rstrip('/')}/run={quote(run_key, safe='')}")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder below the session's checkpoint folder, which all executors share."""
+    shared = spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or name an output folder")
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_split_run(df: DataFrame, path: str, run_key: str, column: str) -> None:
+    """Write one parameter set's rows as a table for each value of `column`, which replace those of an earlier run together.
+
+    All of them lie in the run's own folder, which is replaced as a whole, so a table left without rows replaces its
+    earlier rows too. The rows are worked out before anything is replaced.
+    """
+    df.checkpoint().write.mode("overwrite").partitionBy(column).parquet(f"{path.rstrip('/')}/run={quote(run_key, safe='')}")
+
+
+def read_split_run(spark: SparkSession, path: str, run_key: str, schema: str, column: str) -> DataFrame:
+    """The rows, with the given columns and `column`, that one parameter set wrote with `write_split_run`."""
+    return spark.read.schema(f"{schema}, {column} string").parquet(f"{path.rstrip('/')}/run={quote(run_key, safe='')}")

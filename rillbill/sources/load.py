@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillbill import sinks
+from rillbill.operators.services import ACCOUNT
 from rillbill.sources.schemas import KEY_COLUMNS
 from rillbill.sources.tables import BillingTables, load_tables
 
@@ -64,4 +65,22 @@ def billing_tables_load(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return load_report(tables)
 
 
-__all__ = ["LOAD_COLUMNS", "billing_tables_load", "load_report", "table_profile"]
+def load_catalog_tables(spark: SparkSession, tables_dir: str, database: str, buckets: int = 200) -> None:
+    """Read the five files with their declared schemas and write them as catalog tables of `database`.
+
+    Tables of accounts are bucketed and sorted by the account, so that joining or grouping them by account needs no
+    shuffle. Use the same number of buckets for every load, and enough of them that one holds a few hundred megabytes of
+    reads. A rerun replaces each table.
+    """
+    tables = load_tables(spark, tables_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in tables.as_dict().items():
+        writer = df.write.mode("overwrite").format("parquet")
+        if "cust_no" in df.columns:
+            # One task for each bucket writes one file for it, instead of every task one for every bucket.
+            writer = (df.repartition(buckets, *ACCOUNT).write.mode("overwrite").format("parquet")
+                      .bucketBy(buckets, *ACCOUNT).sortBy(*ACCOUNT))
+        writer.saveAsTable(f"{database}.{name}")
+
+
+__all__ = ["LOAD_COLUMNS", "billing_tables_load", "load_catalog_tables", "load_report", "table_profile"]

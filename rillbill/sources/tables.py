@@ -33,8 +33,18 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[field.name for field in declared.fields])
 
 
+#: Marks a place as a database of the catalog rather than a folder, as in `catalog:billing`.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one billing table, `<tables_dir>/<name>.parquet`, with its declared schema."""
+    """Read one billing table with its declared schema.
+
+    `tables_dir` is a folder, whose file `<name>.parquet` is read, or `catalog:` and the name of a database in the
+    session's catalog, whose table `<name>` is read with the buckets and statistics that the catalog knows.
+    """
+    if tables_dir.startswith(CATALOG):
+        return check_schema(spark.table(f"{tables_dir[len(CATALOG):]}.{name}"), name)
     return check_schema(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), name)
 
 
@@ -58,7 +68,7 @@ class BillingTables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> BillingTables:
-    """Read all five billing tables from `tables_dir`."""
+    """Read all five billing tables from a folder or a `catalog:` database."""
     return BillingTables(**{name: read_table(spark, tables_dir, name) for name in SCHEMAS})
 
 
