@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ REMEMBERED = 400_000
 #: Words of at most so many bytes are merged together, longer ones by themselves.
 SHORT = 24
 NEVER = 2 ** 40
+#: Stands in a word for a token that was merged into the one before it.
+GONE = -2
 
 
 def byte_letters() -> dict[str, int]:
@@ -124,16 +127,28 @@ class Encoder:
         self.node_token = np.array(ends)
 
     def merge(self, word: bytes) -> list[int]:
-        """Exact encoding: apply the merge of lowest rank, the leftmost first, until none is left."""
+        """Exact encoding: apply the merge of lowest rank, the leftmost first, until none is left.
+
+        Merges wait in a heap, and each token knows its neighbours, so a long word takes little longer than its length.
+        """
         tokens = [self.byte_token[byte] for byte in word]
-        while len(tokens) > 1:
-            found = [self.merge_of.get(pair, (NEVER, -1)) for pair in zip(tokens, tokens[1:])]
-            rank, merged = min(found)
-            if rank == NEVER:
-                break
-            at = found.index((rank, merged))
-            tokens[at:at + 2] = [merged]
-        return tokens
+        after, before = [*range(1, len(tokens) + 1)], [*range(-1, len(tokens) - 1)]
+        waiting = [(self.merge_of[pair], at, pair) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in self.merge_of]
+        heapify(waiting)
+        while waiting:
+            (_, merged), at, pair = heappop(waiting)
+            right = after[at]
+            if right == len(tokens) or (tokens[at], tokens[right]) != pair:
+                continue  # one of the two has been merged with another token since
+            tokens[at], tokens[right], after[at] = merged, GONE, after[right]
+            if after[at] < len(tokens):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(tokens):
+                    pair = tokens[left], tokens[after[left]]
+                    if pair in self.merge_of:
+                        heappush(waiting, (self.merge_of[pair], left, pair))
+        return [token for token in tokens if token != GONE]
 
     def _merge_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge that joins each pair of tokens, or NEVER. Token -1 joins with nothing."""
@@ -233,7 +248,7 @@ class Encoder:
     def _forget(self) -> None:
         self.known = _Numbers()
         self.flat, self.used = np.empty(2 ** 16, np.uint32), 0
-        self.starts, self.lengths = (np.zeros(REMEMBERED, np.int64) for _ in range(2))
+        self.starts, self.lengths = (np.zeros(2 ** 16, np.int64) for _ in range(2))
 
     def _learn(self) -> None:
         """Store the tokens of the words that have a number but no tokens yet."""
@@ -294,10 +309,11 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Whole texts are encoded; a null or empty text has no tokens. Repeated rows each get their tokens; other
     columns are ignored.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    # A worker keeps the encoder, and the words it has seen, from one task to the next.
+    shared = texts.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for whole in batches:
             for first in range(0, len(whole), TOGETHER):
                 batch = whole.slice(first, TOGETHER)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillbill.llm import (bpe, embedding_duplicates, language, mixing, neighbours, secrets, sharding, simhash,
-                          toxicity, warc)
+from rillbill.llm import (alignment, bpe, embedding_duplicates, importance, language, mixing, neighbours, secrets, sharding,
+                          simhash, token_counts, toxicity, warc)
 from rillbill.llm.storage import new_folder
 
 
@@ -16,6 +16,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _remainder(column: str, divisor: int) -> Column:
     """CRC-32 of the number written as text, modulo `divisor`: a split that never changes."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
@@ -50,7 +54,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str |
     `vocabulary_path` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names. Returns `doc_id`,
     `n_tokens`, `ids_sha256` (of the tokens as little-endian 32-bit numbers) and `decoded_sha256`.
     """
-    vocabulary = bpe.read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = bpe.read_vocabulary(vocabulary_path or _tokenizer_file("byte_bpe_50k.json"))
     tokens = bpe.encode_texts(_table(spark, tables_dir, "documents"), vocabulary)
     return bpe.decode_tokens(tokens, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -145,3 +149,35 @@ def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     `kept`, true for that one.
     """
     return embedding_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn so that they resemble the benchmark's texts.
+
+    Returns for every document `doc_id`, `n_features`, `weight`, `score` and `rank`, null if it isn't drawn.
+    """
+    return importance.resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"),
+                                percent=25, least_words=20, seed=7)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None, limit: int = 512) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it has more tokens than `limit`.
+
+    Returns `doc_id`, `n_bytes`, `n_tokens` and `over_limit`. `vocabulary_path` is as for `document_tokens`.
+    """
+    vocabulary = bpe.read_vocabulary(vocabulary_path or _tokenizer_file("byte_bpe_50k.json"))
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def aligned_document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None,
+                            piece_model_path: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE vocabulary and those of a SentencePiece model cover every document.
+
+    The paths default to byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names. Returns what
+    `alignment.align_texts` does.
+    """
+    vocabulary = bpe.read_vocabulary(vocabulary_path or _tokenizer_file("byte_bpe_50k.json"))
+    with open(piece_model_path or _tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        tokenizers = alignment.Tokenizers(vocabulary, model.read())
+    return alignment.align_texts(_table(spark, tables_dir, "documents"), tokenizers)
