@@ -9,9 +9,11 @@ for all tokens at once.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,13 @@ from rillbill.llm.bpe import Encoder, Vocabulary, expand
 from rillbill.llm.storage import stored
 
 #: Characters of text that are encoded and aligned together.
-TOGETHER = 1_000_000
+TOGETHER = 250_000
 #: Characters of text whose linked tokens are listed together; larger chunks repeat fewer pairs but take more memory.
-CHUNK = 16_000_000
+CHUNK = 4_000_000
 SPACE = "▁"
+#: Words whose pieces a worker remembers before it starts anew, and their greatest length; this bounds its memory.
+REMEMBERED = 500_000
+LONG = 100
 
 
 class TokenBytes:
@@ -42,6 +47,39 @@ class TokenBytes:
         return self.bytes[expand(self.starts[tokens], self.lengths[tokens])].tobytes()
 
 
+class PieceEncoder:
+    """Encodes texts that begin with a space with a SentencePiece model, each different word once.
+
+    Pieces hold spaces only at their start, so none reaches from one word into the space before the next. Were there one
+    that does, whole texts would be encoded instead.
+    """
+
+    def __init__(self, model: SentencePieceProcessor):
+        names = [model.id_to_piece(token) for token in range(len(model))]
+        self.tokens = [bytes([int(name[3:5], 16)]) if model.is_byte(token) else name.replace(SPACE, " ").encode()
+                       for token, name in enumerate(names)]
+        separate = not any(SPACE in name.lstrip(SPACE) for name in names)
+        self.model, self.words = model, re.compile(" +[^ ]*" if separate else "(?s).+")
+        self._forget()
+
+    def _forget(self) -> None:
+        # A space that ends a text has nothing left to encode without its first space.
+        self.known: dict[str, list[int]] = {" ": [self.model.piece_to_id(SPACE)]}
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The tokens of each text. The model puts a space before what it encodes, so words go without their first one."""
+        words = [self.words.findall(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = [*set().union(*words).difference(self.known)]
+        self.known.update(zip(new, self.model.encode([word[1:] for word in new], num_threads=1)))
+        found = [[*chain.from_iterable(map(self.known.__getitem__, each))] for each in words]
+        for word in new:
+            if len(word) > LONG:
+                del self.known[word]
+        return found
+
+
 class Tokenizers:
     """A byte-level BPE vocabulary, whose special tokens are plain text here, and a SentencePiece model with byte fallback.
 
@@ -52,15 +90,12 @@ class Tokenizers:
         self.encoder, self.piece_model = Encoder(replace(vocabulary, special={})), piece_model
 
     @cached_property
-    def pieces(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.piece_model)
+    def pieces(self) -> PieceEncoder:
+        return PieceEncoder(SentencePieceProcessor(model_proto=self.piece_model))
 
     @cached_property
     def token_bytes(self) -> tuple[TokenBytes, TokenBytes]:
-        names = [self.pieces.id_to_piece(token) for token in range(len(self.pieces))]
-        pieces = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(token) else name.replace(SPACE, " ").encode()
-                  for token, name in enumerate(names)]
-        return TokenBytes(self.encoder.vocabulary.tokens), TokenBytes(pieces)
+        return TokenBytes(self.encoder.vocabulary.tokens), TokenBytes(self.pieces.tokens)
 
     @cached_property
     def written(self) -> list[str]:
@@ -75,7 +110,7 @@ class Tokenizers:
         """Both sides' tokens of each text with a space before it; none where one side doesn't give it back unchanged."""
         spaced = [" " + text if text else "" for text in texts]
         sides = ([tokens.astype(np.int64) for tokens in self.encoder.encode(spaced)],
-                 [np.array(tokens, np.int64) for tokens in self.pieces.encode([text or "" for text in texts], num_threads=1)])
+                 [np.array(tokens, np.int64) for tokens in self.pieces.encode(spaced)])
         for row, text in enumerate(spaced):
             if any(known.joined(side[row]) != text.encode() for known, side in zip(self.token_bytes, sides)):
                 sides[0][row] = sides[1][row] = np.empty(0, np.int64)
@@ -122,6 +157,11 @@ def written_groups(found: Aligned) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([first, second])[order], np.where(np.diff(key, append=-1) == 0, 0, 1 + key % 2)
 
 
+def place_type(pairs: int) -> str:
+    """The narrowest numbers that tell so many pairs apart."""
+    return "<u2" if pairs <= 2 ** 16 else "<u4"
+
+
 class Chunk:
     """The texts of a chunk: a row for each, and the pairs of tokens linked in any of them."""
 
@@ -156,7 +196,7 @@ class Chunk:
         times = np.zeros(len(pairs), np.int64)
         np.add.at(times, place, np.concatenate([some for _, _, some in self.links]))
         firsts = np.cumsum([0, *(len(some) for some, _, _ in self.links)])
-        packed = np.concatenate([place.astype("<u4")[first + some] for first, (_, some, _) in zip(firsts, self.links)])
+        packed = np.concatenate([place.astype(place_type(len(pairs)))[first + some] for first, (_, some, _) in zip(firsts, self.links)])
         columns = list(zip(*self.rows))
         ends = np.cumsum(columns[4])
         links = [packed[end - count:end].tobytes() for end, count in zip(ends, columns[4])]
@@ -211,7 +251,7 @@ def align_texts(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         count, best = (np.zeros(len(known), np.int64) for _ in range(2))
         places = known["place"].to_numpy()
         count[places], best[places] = known["count"].to_numpy(), known["best"].to_numpy()
-        links = [np.frombuffer(each, "<u4") for each in rows["links"].to_pylist()]
+        links = [np.frombuffer(each, place_type(len(known))) for each in rows["links"].to_pylist()]
         for name, values in (("n_best", best), ("count_sum", count)):
             rows = rows.append_column(name, pa.array([int(values[each].sum()) for each in links], pa.int64()))
         return rows.drop_columns(["chunk", "links"])

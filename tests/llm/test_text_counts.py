@@ -78,6 +78,8 @@ def test_alignment_equals_walking_along_both_sides(spark, vocabulary, monkeypatc
         tokenizers = alignment.Tokenizers(vocabulary[0], model.read())
     monkeypatch.setattr(alignment, "CHUNK", 5_000)
     sides = tokenizers.encode(TEXTS)
+    for text, tokens in zip(TEXTS, sides[1]):
+        assert tokens.tolist() == (tokenizers.pieces.model.encode(text) if len(tokens) else [])
     walks = [walked(*([(token, known.lengths[token]) for token in side[i].tolist()] for known, side in zip(tokenizers.token_bytes, sides)))
              if len(sides[0][i]) else ([], []) for i in range(len(TEXTS))]
     counts = Counter(link for _, links in walks for link in links)
