@@ -12,22 +12,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillbill.llm.hnsw import LINKS, TOGETHER, Graph
+from rillbill.llm.hnsw import TOGETHER, Graph
 from rillbill.llm.storage import stored
 from rillbill.llm.vectors import for_each_block, matrix, usable_vectors
 from rillbill.operators.graph import component_labels
 
-#: A shard has about so many vectors, and there are at least LEAST_SHARDS shards.
-SHARD_ROWS = 50_000
-LEAST_SHARDS = 8
-BLOCK_ROWS = 100_000
+#: Vectors of a shard, as many as a task can well hold with their graph, and of a block of queries, which keep all tasks busy.
+SHARD_ROWS = 100_000
+BLOCK_ROWS = 10_000
 FIRST_BEAM = 16
 AUDITS = 256
 #: Share of an audited query's links that a beam must find on average.
 AUDITED = 0.99
+#: Stands for a null among numbers of vectors and links.
+NOTHING = np.iinfo(np.int64).min
 #: Cosines in single precision are off by less than this.
 ROUNDING = 1e-5
 
@@ -53,6 +54,12 @@ def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
             return roots[labels]
 
 
+def _others(query: np.ndarray, node: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs without those of a vector with itself."""
+    other = queries[query] != nodes[node]
+    return query[other], node[other]
+
+
 class _Links:
     """Verified links between the vectors of a block and those of a shard."""
 
@@ -73,10 +80,6 @@ class _Links:
         row, node = np.nonzero(cosines >= self.threshold - ROUNDING)
         return self._verified(queries[row], node, cosines[row, node])
 
-    def _too_wide(self, beam: int) -> bool:
-        """Whether a search looks at as many links as the shard has nodes, so that comparing with all costs less."""
-        return beam * 2 * LINKS >= len(self.points)
-
     def searched(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The links of some queries that a search with this beam finds, and which queries have a beam full of links.
 
@@ -87,14 +90,6 @@ class _Links:
         row, column = np.nonzero((cosines >= self.threshold - ROUNDING) & ~full[:, None])
         return *self._verified(queries[row], nodes[row, column], cosines[row, column]), full
 
-    def found(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The links of some queries: by search, or by comparing with the whole shard where a beam is full or too wide."""
-        if self._too_wide(beam):
-            return self.exact(queries)
-        query, node, full = self.searched(queries, beam)
-        rest = self.exact(queries[full]) if full.any() else (queries[:0], queries[:0])
-        return np.concatenate([query, rest[0]]), np.concatenate([node, rest[1]])
-
     def _audits(self) -> _Links:
         """Queries to audit: AUDITS of the block's, and one made for each of AUDITS nodes, which it just links with.
 
@@ -117,7 +112,7 @@ class _Links:
         audits, beam = self._audits(), FIRST_BEAM
         every = np.arange(len(audits.asked))
         links = np.bincount(audits.exact(every)[0], minlength=len(every))
-        while not self._too_wide(beam):
+        while beam < len(self.points):
             query, _, full = audits.searched(every, beam)
             telling = (links > 0) & ~full
             shares = np.bincount(query, minlength=len(every))[telling] / links[telling]
@@ -138,7 +133,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     usable = stored(usable_vectors(vectors), "vectors")
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
                       "distinct-vectors")
-    n_shards = max(LEAST_SHARDS, math.ceil(distinct.count() / SHARD_ROWS))
+    n_shards = max(1, math.ceil(distinct.count() / SHARD_ROWS))
+
+    def shard_of(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n_shards)).cast("int")
 
     def build(shard: pa.Table) -> pa.Table:
         links = Graph(_unit(matrix(shard))).links()
@@ -146,33 +144,53 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
             "links", pa.array(links, pa.binary()))
 
     def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        ids, counts, roots = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        """Three kinds of rows: links (`vec_id`, `other`), numbers of links (`vec_id`, `links`) and groups (`vec_id`, `root`)."""
+        columns = {name: [np.empty(0, np.int64)] for name in ("vec_id", "other", "links", "root")}
+
+        def add(**given: np.ndarray) -> None:
+            for name, each in columns.items():
+                each.append(given.get(name, np.full(len(given["vec_id"]), NOTHING)))
+
         if len(shard) and len(asked):
             shard = shard.sort_by("place")
             nodes, queries = shard["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-            copies, points = shard["copies"].to_numpy(), _unit(matrix(shard))
+            node_copies, query_copies = shard["copies"].to_numpy(), asked["copies"].to_numpy()
+            points = _unit(matrix(shard))
             links = _Links(points, _unit(matrix(asked)), Graph.restored(points, shard["links"].to_pylist()), threshold)
             beam = links.audited_beam()
-            ids, counts = np.concatenate([queries, nodes]), np.zeros(len(queries) + len(nodes), np.int64)
+            ids = np.concatenate([queries, nodes])
             labels = np.arange(len(ids))
             for first in range(0, len(queries), TOGETHER):
-                query, node = links.found(np.arange(first, min(first + TOGETHER, len(queries))), beam)
-                other = queries[query] != nodes[node]
-                query, node = query[other], node[other]
-                np.add.at(counts, query, copies[node])
+                some = np.arange(first, min(first + TOGETHER, len(queries)))
+                query, node, full = links.searched(some, beam)
+                query, node = _others(query, node, queries, nodes)
                 labels = _unite(labels, query, len(queries) + node)
-            roots = ids[labels]
-            linked = (counts > 0) | (roots != ids)
-            ids, counts, roots = ids[linked], counts[linked], roots[linked]
-        return pa.table({"vec_id": ids, "n_links": counts, "root": roots})
-
-    shards = distinct.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+                add(vec_id=queries[query], other=nodes[node], links=node_copies[node])
+                add(vec_id=nodes[node], other=queries[query], links=query_copies[query])
+                query, node = _others(*links.exact(some[full]), queries, nodes)
+                labels = _unite(labels, query, len(queries) + node)
+                counts = np.zeros(len(queries), np.int64)
+                np.add.at(counts, query, node_copies[node])
+                add(vec_id=queries[some[full]], links=counts[some[full]])
+            grouped = ids[labels] != ids
+            add(vec_id=ids[grouped], root=ids[labels][grouped])
+        joined = {name: np.concatenate(each) for name, each in columns.items()}
+        table = pa.table({name: pa.array(each, mask=each == NOTHING) for name, each in joined.items()})
+        return table.append_column("shard", pa.array([shard["shard"][0].as_py() if len(shard) else None] * len(table), pa.int32()))
+
+    shards = distinct.withColumn("shard", shard_of("vec_id"))
     graphs = stored(shards.groupBy("shard").applyInArrow(
         build, "embedding array<double>, vec_id long, copies long, shard int, place int, links binary"), "graphs")
-    found = stored(for_each_block(graphs, distinct, n_shards, BLOCK_ROWS, search, "vec_id long, n_links long, root long"),
-                   "links")
-    labels = component_labels(found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
-    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("links"))
+    found = stored(for_each_block(graphs, distinct, n_shards, BLOCK_ROWS, search,
+                                  "vec_id long, other long, links long, root long, shard int"), "links")
+    labels = component_labels(found.where("root is not null").select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
+    # A link counts for both vectors whichever of them found it, and only once. Where a vector has been compared with a whole
+    # shard, its number of links there is known already.
+    pairs = found.where("other is not null").dropDuplicates(["vec_id", "other"]).select("vec_id", shard_of("other").alias("shard"), "links")
+    whole = found.where("other is null and root is null").select("vec_id", "shard", F.col("links").alias("counted"))
+    links = (pairs.withColumn("counted", F.lit(None).cast("long")).unionByName(whole.withColumn("links", F.lit(None).cast("long")))
+             .groupBy("vec_id", "shard").agg(F.coalesce(F.max("counted"), F.sum("links")).alias("links"))
+             .groupBy("vec_id").agg(F.sum("links").alias("links")))
     groups = (distinct.join(links, "vec_id", "left").join(labels.withColumnRenamed("node", "vec_id"), "vec_id", "left")
               .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "vec_id").alias("component_id")))

@@ -35,6 +35,7 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, seed: int = 0):
         self.vectors = vectors.astype(np.float32)
+        self._seen = np.empty((0, 0), bool)
         size = len(vectors)
         levels = (-np.log(1 - np.random.default_rng(seed).random(size)) / np.log(LINKS)).astype(int)
         self.levels = np.minimum(levels, 4)
@@ -138,10 +139,10 @@ class Graph:
     def _walk(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, beam: int,
               layer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow the links of the best nodes until every node in the beam has been looked at."""
-        seen = np.zeros((len(queries), len(self.vectors) + 1), bool)  # the last column stands for NONE
-        seen[:, NONE] = True
+        seen = self._unseen()  # the last column stands for NONE
         rows = np.arange(len(queries))
-        seen[rows[:, None], ids] = True
+        marked = [(rows[:, None], ids)]
+        seen[marked[0]] = True
         padding = max(beam - ids.shape[1], 0)
         ids = np.pad(ids, ((0, 0), (0, padding)), constant_values=NONE)
         scores = np.pad(scores, ((0, 0), (0, padding)), constant_values=-2)
@@ -156,7 +157,8 @@ class Graph:
             near = np.sort(near, axis=1)
             near[:, 1:][near[:, 1:] == near[:, :-1]] = NONE
             near[seen[going[:, None], near]] = NONE
-            seen[going[:, None], near] = True
+            marked.append((going[:, None], near))
+            seen[marked[-1]] = True
             all_ids = np.hstack([ids[going], near])
             all_scores = np.hstack([scores[going], _similarities(self.vectors, near, queries[going])])
             all_done = np.hstack([done[going], near == NONE])
@@ -165,4 +167,13 @@ class Graph:
             scores[going] = np.take_along_axis(all_scores, order, 1)
             done[going] = np.take_along_axis(all_done, order, 1)
             going = going[~done[going].all(axis=1)]
+        for places in marked:
+            seen[places] = False
         return ids, scores
+
+    def _unseen(self) -> np.ndarray:
+        """For each query of a batch which nodes it has looked at: none. Searches share the array and clear what they mark."""
+        if self._seen.shape[1] != len(self.vectors) + 1:
+            self._seen = np.zeros((TOGETHER, len(self.vectors) + 1), bool)
+        self._seen[:, NONE] = True
+        return self._seen

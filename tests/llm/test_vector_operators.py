@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rillbill.llm import embedding_duplicates, neighbours
+from rillbill.llm.hnsw import Graph
 
 ODD = [None, [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, [1.0] * 3]
 
@@ -56,6 +57,36 @@ def test_duplicate_groups_equal_all_pairs(spark):
     assert rows.n_links[len(points):].tolist() == [0] * len(ODD) and rows.kept[len(points):].all()
 
 
+def clustered(size: int, near: int) -> np.ndarray:
+    """Unit vectors of which `near` lie close to another one each."""
+    random = np.random.default_rng(3)
+    points = random.normal(size=(size, 32))
+    points[-near:] = points[:near] + random.normal(scale=0.3, size=(near, 32))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_graph_finds_the_nearest_of_many_vectors():
+    points = clustered(6000, 1500)
+    built = Graph(points)
+    for graph in (built, Graph.restored(points, built.links())):
+        found, cosines = graph.search(points[:1500], 32)
+        assert (found[:, 0] == np.arange(1500)).mean() >= 0.99 and (np.diff(cosines, axis=1) <= 0).all()
+        wanted = np.argsort(-(points[:1500] @ points.T), axis=1)[:, :2]
+        assert (found[:, 1] == wanted[:, 1]).mean() >= 0.9
+
+
+def test_links_among_many_vectors_count_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "SHARD_ROWS", 3000)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 2000)
+    points = clustered(6000, 1500).astype(np.float32).astype(np.float64)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = embedding_duplicates.near_duplicate_vectors(embeddings(spark, points), 0.9).toPandas().sort_values("vec_id")
+    found = rows.n_links[:len(points)].to_numpy()
+    assert wanted.sum() > 2000 and found.sum() % 2 == 0 and (found <= wanted).all()
+    assert found.sum() >= 0.98 * wanted.sum()
+
+
 class NarrowGraph:
     """Finds the nearest of the first nodes only, sixteen for each place in the beam."""
 
@@ -79,5 +110,5 @@ def test_the_beam_widens_where_links_are_rare_or_one_group_is_large():
     for others in (unit(random.normal(size=(3000, 32))), np.resize(group, (3000, 32))):
         others[1:6] = points[-5:]  # not among the audited ones
         links = embedding_duplicates._Links(points, others, NarrowGraph(points), 0.9)
-        query, node = links.found(np.arange(1, 6), links.audited_beam())
+        query, node, _ = links.searched(np.arange(1, 6), links.audited_beam())
         assert set(zip(query, node)) == {(i + 1, 2995 + i) for i in range(5)}
