@@ -36,14 +36,16 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens, packed as little-endian 32-bit numbers in `ids`, with their `slot` and `place` in the mix.
+    """The documents' tokens, packed as little-endian 32-bit numbers in `ids`, with their `part` and `place` in the mix.
 
-    Files keep no order among each other, so sort by `slot` and `place` to read the documents as mixed.
+    `docs` is read from the files that the mix was written to: `part` is the number of a document's file and `place` its row
+    there. Sort by both to read the documents as mixed. The mix isn't worked out again, and no text is shuffled. A null or
+    empty text has no tokens.
     """
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    mixed = mixing.mixed(docs.select("doc_id", "source", "text"), "source", "doc_id")
-    placed = mixed.select(F.struct("row.doc_id", "slot", "place").alias("doc_id"), "row.text")
-    return bpe.encode_texts(placed, vocabulary).select("doc_id.doc_id", "ids", "doc_id.slot", "doc_id.place")
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.select(F.struct("doc_id", part.alias("part"), F.col("_metadata.row_index").alias("place")).alias("doc_id"), "text")
+    return bpe.encode_texts(placed, vocabulary).select("doc_id.doc_id", "ids", "doc_id.part", "doc_id.place")
 
 
 STAGES = [
