@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 LINKS = 12
-BUILD_BEAM = 32
+BUILD_BEAM = 64
 #: Nodes that join the graph together, and queries that are searched together.
 TOGETHER = 512
 #: Beam nodes whose neighbours are looked at in one step.
