@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rillbill import sinks
 from rillbill.params import DEFAULT_BILLING_DATE, DEFAULT_CYCLES, DEFAULT_ZERO_USAGE, ReportParams
-from rillbill.plans import (approx, audits, bills, codes, consumption, history, meters, models, premises, report, shifts, stages,
-                            unbilled)
+from rillbill.plans import (approx, audits, bills, codes, consumption, history, meters, models, premises, proposals, report, shifts,
+                            stages, unbilled)
 from rillbill.sources.tables import load_tables
 
 
@@ -219,6 +219,11 @@ def unbilled_water_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unbilled.unbilled_water_use(load_tables(spark, tables_dir))
 
 
+def proposed_water_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The water account that probably belongs to each sewer account without one, for staff to confirm."""
+    return proposals.proposed_water_links(load_tables(spark, tables_dir))
+
+
 # Report stages.
 
 def _stage(fn, with_params=True):

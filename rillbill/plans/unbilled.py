@@ -15,6 +15,12 @@ from rillbill.plans.consumption import monthly_totals
 from rillbill.sources.tables import BillingTables
 
 
+def without_counterpart(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Service rows of accounts without a row in `others`, at normalized addresses without one."""
+    return (rows.join(others.select(*ACCOUNT).distinct(), ACCOUNT, "left_anti")
+            .join(others.select("norm_key").distinct(), "norm_key", "left_anti"))
+
+
 def water_without_sewer(tables: BillingTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Active water accounts, of any cycle or none, at addresses without active sewer service.
 
@@ -24,9 +30,7 @@ def water_without_sewer(tables: BillingTables, params: ReportParams = ReportPara
     water = (services.water_services(tables, None)
              .select(*ACCOUNT, "acct_num", "cycle", "serv_addr", "norm_key", unit_type(F.col("st_category")).alias("unit_type"))
              .distinct())
-    sewer = services.sewer_services(tables, None)
-    found = (water.join(sewer.select(*ACCOUNT).distinct(), ACCOUNT, "left_anti")
-             .join(sewer.select("norm_key").distinct(), "norm_key", "left_anti"))
+    found = without_counterpart(water, services.sewer_services(tables, None))
     end = params.billing_date.replace(day=1)
     start = dt.date(end.year - 1, end.month, 1)
     reads = usage.reads_of(found, tables.meter_reads.where(usage.in_year_ts(F.col("read_dt"), start, end)))
