@@ -16,6 +16,9 @@ from rillbill.sources.tables import BillingTables
 
 # Greatest edit distance between the street parts of two addresses in one cluster.
 MAX_EDITS = 2
+# Addresses with one number that are compared with each other directly. Up to about this many, that costs less than
+# finding the close ones through strings with letters left out.
+TOGETHER = 200
 
 
 def address_variant_groups(tables: BillingTables) -> DataFrame:
@@ -27,24 +30,45 @@ def address_variant_groups(tables: BillingTables) -> DataFrame:
             .where(F.col("n_variants") >= 2))
 
 
-def _deletions(df: DataFrame, col: str) -> DataFrame:
-    """Rows of `df` exploded by every string made from `col` by deleting at most two characters.
+def _deletions(text: F.Column) -> F.Column:
+    """Every string made from `text` by deleting at most two characters, as an array.
 
-    Two strings lie within edit distance two exactly when some variant of one equals some variant of the
-    other, so an equi-join on the variants finds every candidate pair and only those that can match.
+    Two strings lie within edit distance two only if some variant of one equals some variant of the other, so an
+    equi-join on the variants finds every candidate pair and only those that can match.
     """
-    s = F.col(col)
-    n = F.length(s)
-    # Deleting position i (1-based) of s, and positions i < j.
+    n = F.length(text)
+    # Deleting position i (1-based) of the text, and positions i < j.
     one = F.when(n >= 1, F.transform(F.sequence(F.lit(1), n),
-                                     lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1))))
+                                     lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))))
     two = F.when(n >= 2, F.flatten(F.transform(
         F.sequence(F.lit(1), n - 1),
         lambda i: F.transform(F.sequence(i + 1, n),
-                              lambda j: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1, j - i - 1),
-                                                 F.substr(s, j + 1))))))
-    variants = F.array_distinct(F.concat(F.array(s), F.coalesce(one, F.array()), F.coalesce(two, F.array())))
-    return df.select("*", F.explode(variants).alias("variant"))
+                              lambda j: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, j - i - 1),
+                                                 F.substr(text, j + 1))))))
+    return F.array_distinct(F.concat(F.array(text), F.coalesce(one, F.array()), F.coalesce(two, F.array())))
+
+
+def close_addresses(keys: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """Pairs `src`, `dst` of keys with equal numbers whose rests differ by at most two edits; a pair may repeat.
+
+    keys: distinct `norm_key` with its `number` and `rest`. Where at most `together` keys have a number, all of them are
+    compared. Keys of more frequent numbers meet only where a hash of their rests with letters left out is equal.
+    The exploded rows are far larger than the table they come from, so both sides are shuffled and never broadcast.
+    """
+    sized = keys.join(keys.groupBy("number").agg(F.count(F.lit(1)).alias("n")), "number")
+    few = sized.where(F.col("n").between(2, together)).select("norm_key", "number", "rest")
+    many = (sized.where(F.col("n") > together)
+            .select("norm_key", "number", "rest",
+                    F.explode(F.transform(_deletions(F.col("rest")), lambda v: F.xxhash64("number", v))).alias("variant")))
+
+    def pairs(rows: DataFrame, by: list[str]) -> DataFrame:
+        other = rows.select(*by, F.col("norm_key").alias("dst"), F.col("rest").alias("other"))
+        return (rows.withColumnRenamed("norm_key", "src").hint("merge").join(other, by)
+                .where((F.col("src") < F.col("dst"))
+                       & F.levenshtein("rest", "other", MAX_EDITS).between(0, MAX_EDITS))
+                .select("src", "dst"))
+
+    return pairs(few, ["number"]).unionByName(pairs(many, ["variant", "number"]))
 
 
 def address_variant_clusters(tables: BillingTables) -> DataFrame:
@@ -58,15 +82,9 @@ def address_variant_clusters(tables: BillingTables) -> DataFrame:
                     F.when(F.instr("norm_key", " ") > 0, F.substring_index("norm_key", " ", 1))
                     .otherwise(F.col("norm_key")).alias("number"),
                     F.when(F.instr("norm_key", " ") > 0, F.expr("substr(norm_key, instr(norm_key, ' ') + 1)"))
-                    .otherwise(F.lit("")).alias("rest")))
-    variants = _deletions(keys, "rest").select("norm_key", "number", "rest", "variant").distinct()
-    left = variants.select(F.col("norm_key").alias("a"), "number", "variant", F.col("rest").alias("rest_a"))
-    right = variants.select(F.col("norm_key").alias("b"), "number", "variant", F.col("rest").alias("rest_b"))
-    candidates = (left.join(right, ["number", "variant"]).where(F.col("a") < F.col("b"))
-                  .select("a", "b", "rest_a", "rest_b").distinct())
-    edges = (candidates.where(F.levenshtein("rest_a", "rest_b", MAX_EDITS).between(0, MAX_EDITS))
-             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    labels = connected_components(keys.select(F.col("norm_key").alias("node")), edges)
+                    .otherwise(F.lit("")).alias("rest"))
+            .checkpoint())
+    labels = connected_components(keys.select(F.col("norm_key").alias("node")), close_addresses(keys))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "component")
             .select(F.col("node").alias("norm_key"), F.col("component").alias("cluster_key"), "cluster_size"))

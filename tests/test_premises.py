@@ -74,6 +74,21 @@ def test_address_variant_clusters_match_brute_force(spark, data_dir):
     assert got["2400 QUARY BEND RD"] == ("2400 QUARRY BEND RD", 3)
 
 
+def test_close_addresses_are_found_without_broadcasting_them(spark):
+    # Invented streets under one number: some a letter or two apart, some not.
+    rests = ["MAIN ST", "MAIN STR", "MAN ST", "MIAN ST", "ELM ST", "ELMS RD", "OAK AVE", "OAK AV", "", "A", "ABC", "MAIN ST W"]
+    keys = spark.createDataFrame([(f"{number} {rest}", number, rest) for number in ("10", "20") for rest in rests],
+                                 "norm_key string, number string, rest string")
+    want = {(f"{number} {a}", f"{number} {b}") for number in ("10", "20")
+            for a, b in itertools.permutations(rests, 2) if a < b and edit_distance(a, b) <= 2}
+    for together in (2, 100):
+        found = premises.close_addresses(keys, together)
+        assert {tuple(row) for row in found.collect()} == want
+        joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                 if "Join" in line and "strategy=merge" in line]
+        assert len(joins) == 2
+
+
 def test_premise_groups_match_brute_force(spark):
     tables = golden_tables(spark)
     got = {(r.cust_no, r.cust_sequence): ((r.group_cust_no, r.group_cust_sequence), r.group_size)
