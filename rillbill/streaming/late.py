@@ -1,31 +1,28 @@
 """Counting reads that arrive after a newer read of the same meter was already posted.
 
-A custom stateful operator keyed by meter keeps three values: the latest posting time seen, the greatest
-read time among rows posted before it, and the greatest read time among rows posted at it. That is
-enough to judge every newly arriving row exactly when rows arrive in posting order. Spark's state store
-versions this state with each micro-batch, so a replayed batch sees the state it saw the first time.
-Each batch's late counts are written as their own partition; the result adds the partitions up.
+For each meter and account the job keeps the latest posting time seen, the greatest read time among the meter's
+rows posted before it and at it, and the late reads counted so far. That is enough to judge every newly arriving
+row exactly when rows arrive in posting order. Each micro-batch writes this table anew, which is short beside the
+reads, and leaves the one it started from in place, so a replayed batch starts from the same table as the first time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillbill.operators.services import ACCOUNT
 from rillbill.streaming.source import read_meter_stream, run_to_end
-from rillbill.streaming.store import write_batch_partition
+from rillbill.streaming.store import path_exists
 
 EPOCH = dt.datetime(1970, 1, 1)
 MICROS_PER_DAY = 86_400_000_000.0
-OUTPUT_SCHEMA = "cust_no long, cust_sequence int, n_late long, max_lag_days double"
-STATE_SCHEMA = "last_posted long, read_before long, read_at long"
+#: Stands for a posting time before all others.
+EARLIEST = -2 ** 62
+STATE_SCHEMA = ("ub_meter_con_id long, cust_no long, cust_sequence int, n_late long, max_lag long, "
+                "last_posted long, read_before long, read_at long, batch_id long")
 
 
 def micros(col: str) -> F.Column:
@@ -33,76 +30,62 @@ def micros(col: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
 
 
-def _nanmax(*values) -> float:
-    finite = [v for v in values if v is not None and not np.isnan(v)]
-    return max(finite) if finite else np.nan
-
-
-def _max_of(values: np.ndarray) -> float:
-    """Greatest non-NaN value, NaN when there is none."""
-    values = values[~np.isnan(values)]
-    return float(values.max()) if len(values) else np.nan
-
-
-def judge_meter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Late rows of one meter in this batch, counted per account, and the meter's new state."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    posted = rows["posted"].astype("int64").to_numpy()
-    read = rows["read"].astype("float64").to_numpy()
-    if state.exists:
-        last, before, at_last = state.get
-        before = np.nan if before is None else float(before)
-        at_last = np.nan if at_last is None else float(at_last)
-    else:
-        last, before, at_last = None, np.nan, np.nan
-    # Greatest read time among rows of this batch posted strictly earlier, per distinct posting time.
-    per_time = pd.Series(read).groupby(posted).max().sort_index()
-    earlier = per_time.cummax().ffill().shift(1)
-    within = pd.Series(posted).map(earlier).to_numpy(dtype="float64")
-    if last is None:
-        carried = np.full(len(rows), np.nan)
-    else:
-        carried = np.where(posted > last, _nanmax(before, at_last), before)
-    prior = np.fmax(within, carried)
-    late = ~np.isnan(read) & (prior > read)
-    out = rows.loc[late, ["cust_no", "cust_sequence"]].copy()
-    out["lag"] = (posted[late] - read[late]) / MICROS_PER_DAY
-    # New state over everything seen so far.
-    newest = int(posted.max()) if last is None else max(int(last), int(posted.max()))
-    if last is None or newest > last:
-        old = _nanmax(before, at_last) if last is not None else np.nan
-        before_new = _nanmax(old, _max_of(read[posted < newest]))
-        at_new = _max_of(read[posted == newest])
-    else:
-        before_new = _nanmax(before, _max_of(read[posted < newest]))
-        at_new = _nanmax(at_last, _max_of(read[posted == newest]))
-    state.update((newest, None if np.isnan(before_new) else int(before_new),
-                  None if np.isnan(at_new) else int(at_new)))
-    if len(out):
-        yield (out.groupby(["cust_no", "cust_sequence"], as_index=False)
-               .agg(n_late=("lag", "size"), max_lag_days=("lag", "max")))
-
-
-def late_reads(reads: DataFrame) -> DataFrame:
-    """Per account and batch: late rows and the greatest posting lag among them."""
-    rows = reads.select("ub_meter_con_id", *ACCOUNT, micros("entered_at").alias("posted"),
-                        micros("read_dt").alias("read"))
-    return rows.groupBy("ub_meter_con_id").applyInPandasWithState(
-        judge_meter, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def late_read_totals(deltas: DataFrame) -> DataFrame:
-    """Add up the per-batch counts into one row per account."""
-    return deltas.groupBy(*ACCOUNT).agg(F.sum("n_late").cast("bigint").alias("n_late"),
-                                        F.max("max_lag_days").alias("max_lag_days"))
+def judged(state: DataFrame, reads: DataFrame) -> DataFrame:
+    """The state after `reads` have arrived, without its batch number.
+
+    What the state knows of earlier rows stands among the new ones as two rows: the greatest earlier read time, and the
+    one at the latest posting. One window over each meter then finds the greatest read time posted before each row.
+    """
+    keys = ["ub_meter_con_id", *ACCOUNT]
+    none = F.lit(None).cast("long")
+    new = reads.select(*keys, micros("entered_at").alias("posted"), micros("read_dt").alias("read"),
+                       none.alias("n_late"), none.alias("max_lag"))
+    before = state.select(*keys, F.lit(EARLIEST).alias("posted"), F.col("read_before").alias("read"),
+                          F.lit(0).cast("long").alias("n_late"), none.alias("max_lag"))
+    latest = state.select(*keys, F.col("last_posted").alias("posted"), F.col("read_at").alias("read"), "n_late", "max_lag")
+    earlier = Window.partitionBy("ub_meter_con_id").orderBy("posted").rangeBetween(Window.unboundedPreceding, -1)
+    rows = new.unionByName(before).unionByName(latest).withColumn("newest_before", F.max("read").over(earlier))
+    late = F.col("n_late").isNull() & (F.col("newest_before") > F.col("read"))
+    return (rows.groupBy(*keys)
+            .agg(F.sum(F.coalesce("n_late", F.when(late, 1).otherwise(0))).alias("n_late"),
+                 F.max(F.coalesce("max_lag", F.when(late, F.col("posted") - F.col("read")))).alias("max_lag"),
+                 F.max(F.struct("posted", "newest_before", "read")).alias("last"))
+            .select(*keys, "n_late", "max_lag", F.col("last.posted").alias("last_posted"),
+                    F.col("last.newest_before").alias("read_before"), F.col("last.read").alias("read_at")))
+
+
+class LateReadsJob:
+    """Keeps the late reads of every meter and account under `output_dir`, in two tables that batches write in turn."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self.path = f"{output_dir.rstrip('/')}/late_reads"
+
+    def _table(self, batch_id: int) -> str:
+        return f"{self.path}/{'even' if batch_id % 2 == 0 else 'odd'}"
+
+    def _read(self, batch_id: int) -> DataFrame:
+        if not path_exists(self.spark, f"{self._table(batch_id)}/_SUCCESS"):
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._table(batch_id))
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._read(batch_id - 1).where(F.col("batch_id") == batch_id - 1)
+        (judged(before, batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(self._table(batch_id)))
+
+    def totals(self) -> DataFrame:
+        """Per account with late reads, their number and the greatest posting lag in days."""
+        state = self._read(0).unionByName(self._read(1))
+        newest = state.agg(F.max("batch_id")).first()[0]
+        return (state.where((F.col("batch_id") == F.lit(newest)) & (F.col("n_late") > 0)).groupBy(*ACCOUNT)
+                .agg(F.sum("n_late").alias("n_late"), (F.max("max_lag") / MICROS_PER_DAY).alias("max_lag_days")))
 
 
 def late_read_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                             files_per_batch: int | None = 1) -> DataFrame:
     """Per account, the reads posted after a newer read of the same meter, over every read that arrived."""
-    deltas_path = f"{output_dir.rstrip('/')}/late_deltas"
-    stream = late_reads(read_meter_stream(spark, landing_dir, files_per_batch))
-    writer = stream.writeStream.outputMode("append").foreachBatch(
-        lambda df, batch_id: write_batch_partition(df, deltas_path, batch_id))
-    run_to_end(writer, checkpoint_dir)
-    return late_read_totals(spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(deltas_path))
+    job = LateReadsJob(spark, output_dir)
+    stream = read_meter_stream(spark, landing_dir, files_per_batch)
+    run_to_end(stream.writeStream.foreachBatch(job.process_batch), checkpoint_dir)
+    return job.totals()

@@ -101,6 +101,17 @@ def test_late_read_counts_after_restart(spark):
     assert got_rows == {k: (n, lags[k]) for k, n in expected.items()}
 
 
+def test_late_reads_are_judged_without_python_and_counted_once_on_replay(spark):
+    root = tempfile.mkdtemp(prefix="run-late-")
+    job = late.LateReadsJob(spark, root)
+    batches = [spark.createDataFrame(rows, METER_READS) for rows in FILES]
+    for batch_id in (0, 1, 1, 2, 2):
+        job.process_batch(batches[batch_id], batch_id)
+    assert {(r.cust_no, r.n_late) for r in job.totals().collect()} == {(5, 2), (11, 1)}
+    plan = late.judged(spark.createDataFrame([], late.STATE_SCHEMA), batches[0])._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_meter_history_upsert_after_restart(spark):
     root, got = run_twice(spark, lambda t, l, o, c: upsert.meter_history_upsert(spark, l, o, c))
     reads = load_tables(spark, f"{root}/tables").meter_reads
