@@ -18,6 +18,8 @@ from rillbill.operators.services import ACCOUNT
 from rillbill.sources.tables import BillingTables
 
 TOTAL = usage.TOTAL
+#: Reads that one task looks through for repeats, about; this bounds its memory.
+READS_TOGETHER = 500_000
 
 
 def monthly_totals(meter_reads: DataFrame) -> DataFrame:
@@ -25,10 +27,13 @@ def monthly_totals(meter_reads: DataFrame) -> DataFrame:
 
     The reads are shuffled once, on (account, meter): that co-locates exact repeats for the dedup and
     every meter's month for the per-meter totals, so both run without another exchange, and it spreads
-    an account with many meters over many tasks. The monthly totals over meters then merge map-side.
+    an account with many meters over many tasks. The monthly totals over meters then merge map-side. Finding
+    repeats takes memory for every read of a task, so the number of tasks grows with the reads, which are
+    counted first.
     """
+    n_tasks = max(meter_reads.sparkSession.sparkContext.defaultParallelism, -(-meter_reads.count() // READS_TOGETHER))
     reads = (meter_reads.where(F.col("read_dt").isNotNull())
-             .repartition(*ACCOUNT, "ub_meter_con_id").distinct())
+             .repartition(n_tasks, *ACCOUNT, "ub_meter_con_id").distinct())
     year, month = F.year("read_dt").alias("year"), F.month("read_dt").alias("month")
     per_meter = (reads.groupBy(*ACCOUNT, year, month, "ub_meter_con_id")
                  .agg(F.sum("consumption").alias("meter_total"), F.count(F.lit(1)).alias("meter_reads")))

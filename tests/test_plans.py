@@ -71,3 +71,12 @@ def test_billing_date_moves_corrected_report(spark):
     a = bag(report.corrected_sewer_only_report(tables))
     b = bag(report.corrected_sewer_only_report(tables, ReportParams(billing_date="2023-09-01")))
     assert a != b
+
+
+def test_monthly_totals_use_more_tasks_for_more_reads(spark, monkeypatch):
+    reads = golden_tables(spark).meter_reads
+    whole = bag(consumption.monthly_totals(reads))
+    monkeypatch.setattr(consumption, "READS_TOGETHER", 1, raising=False)
+    split = consumption.monthly_totals(reads)
+    assert f", {reads.count()}), REPARTITION_BY_NUM" in plan_text(split)
+    assert bag(split) == whole
