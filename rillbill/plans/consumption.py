@@ -25,22 +25,25 @@ READS_TOGETHER = 500_000
 def monthly_totals(meter_reads: DataFrame) -> DataFrame:
     """Per account and calendar month of read_dt: total consumption, reads and distinct meters.
 
-    The reads are shuffled once, on (account, meter): that co-locates exact repeats for the dedup and
-    every meter's month for the per-meter totals, so both run without another exchange, and it spreads
-    an account with many meters over many tasks. The monthly totals over meters then merge map-side. Finding
-    repeats takes memory for every read of a task, so the number of tasks grows with the reads, which are
-    counted first.
+    Reads are shuffled by account and a share of its meters: that co-locates exact repeats for the dedup and every
+    meter's months, and it spreads an account with many meters over many tasks. What remains, one row per account, share
+    and month, is then shuffled by account, so that later steps per account need no shuffle of their own. Both steps take
+    memory for every row of a task, so the number of tasks grows with the reads, which are counted first.
     """
     n_tasks = max(meter_reads.sparkSession.sparkContext.defaultParallelism, -(-meter_reads.count() // READS_TOGETHER))
     reads = (meter_reads.where(F.col("read_dt").isNotNull())
-             .repartition(n_tasks, *ACCOUNT, "ub_meter_con_id").distinct())
+             .withColumn("share", F.pmod(F.hash("ub_meter_con_id"), F.lit(n_tasks)))
+             .repartition(n_tasks, *ACCOUNT, "share").distinct())
     year, month = F.year("read_dt").alias("year"), F.month("read_dt").alias("month")
-    per_meter = (reads.groupBy(*ACCOUNT, year, month, "ub_meter_con_id")
-                 .agg(F.sum("consumption").alias("meter_total"), F.count(F.lit(1)).alias("meter_reads")))
-    return (per_meter.groupBy(*ACCOUNT, "year", "month")
-            .agg(F.sum("meter_total").cast(TOTAL).alias("total"),
-                 F.sum("meter_reads").cast("bigint").alias("n_reads"),
-                 F.count(F.lit(1)).alias("n_meters")))
+    per_meter = (reads.groupBy(*ACCOUNT, "share", year, month, "ub_meter_con_id")
+                 .agg(F.sum("consumption").alias("total"), F.count(F.lit(1)).alias("n_reads")))
+    per_share = (per_meter.groupBy(*ACCOUNT, "share", "year", "month")
+                 .agg(F.sum("total").alias("total"), F.sum("n_reads").alias("n_reads"),
+                      F.count(F.lit(1)).alias("n_meters")))
+    return (per_share.repartition(n_tasks, *ACCOUNT).groupBy(*ACCOUNT, "year", "month")
+            .agg(F.sum("total").cast(TOTAL).alias("total"),
+                 F.sum("n_reads").cast("bigint").alias("n_reads"),
+                 F.sum("n_meters").cast("bigint").alias("n_meters")))
 
 
 def account_monthly_consumption(tables: BillingTables) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillbill.params import ReportParams
@@ -22,6 +24,11 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def rounded(df):
+    """The rows of `df` with decimals that do not depend on the order of additions."""
+    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
 def test_report_plans_have_no_nested_loops_or_python(spark, data_dir):
     tables = load_tables(spark, f"{data_dir}/sf0.01")
     for df in (report.sewer_only_report(tables), report.billable_consumption_report(tables),
@@ -80,3 +87,14 @@ def test_monthly_totals_use_more_tasks_for_more_reads(spark, monkeypatch):
     split = consumption.monthly_totals(reads)
     assert f", {reads.count()}), REPARTITION_BY_NUM" in plan_text(split)
     assert bag(split) == whole
+
+
+@pytest.mark.parametrize("query", [consumption.address_monthly_consumption])
+def test_account_months_are_merged_in_more_tasks_for_more_reads(spark, monkeypatch, query):
+    tables = golden_tables(spark)
+    whole = rounded(query(tables))
+    monkeypatch.setattr(consumption, "READS_TOGETHER", 1)
+    split = query(tables)
+    by_account = rf"hashpartitioning\(cust_no#\d+L, cust_sequence#\d+, {tables.meter_reads.count()}\), REPARTITION_BY_NUM"
+    assert re.search(by_account, plan_text(split))
+    assert rounded(split) == whole
