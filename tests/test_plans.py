@@ -89,7 +89,8 @@ def test_monthly_totals_use_more_tasks_for_more_reads(spark, monkeypatch):
     assert bag(split) == whole
 
 
-@pytest.mark.parametrize("query", [consumption.address_monthly_consumption, models.consumption_forecast])
+@pytest.mark.parametrize("query", [
+    consumption.address_monthly_consumption, models.consumption_forecast, consumption.rolling_12_month_consumption])
 def test_account_months_are_merged_in_more_tasks_for_more_reads(spark, monkeypatch, query):
     tables = golden_tables(spark)
     whole = rounded(query(tables))
