@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillbill.params import ReportParams
-from rillbill.plans import consumption, models, report
+from rillbill.plans import consumption, models, report, shifts
 from rillbill.sources.tables import load_tables
 from tests.golden import golden_rows, golden_tables
 
@@ -90,7 +90,8 @@ def test_monthly_totals_use_more_tasks_for_more_reads(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("query", [
-    consumption.address_monthly_consumption, models.consumption_forecast, consumption.rolling_12_month_consumption])
+    consumption.address_monthly_consumption, models.consumption_forecast, consumption.rolling_12_month_consumption,
+    shifts.usage_shifts])
 def test_account_months_are_merged_in_more_tasks_for_more_reads(spark, monkeypatch, query):
     tables = golden_tables(spark)
     whole = rounded(query(tables))
