@@ -92,7 +92,7 @@ def test_monthly_totals_use_more_tasks_for_more_reads(spark, monkeypatch):
 @pytest.mark.parametrize("query", [
     consumption.address_monthly_consumption, models.consumption_forecast,
     consumption.monthly_consumption_by_unit_type, consumption.rolling_12_month_consumption, shifts.usage_shifts,
-    models.labelled_lots])
+    consumption.year_over_year_consumption, models.labelled_lots])
 def test_account_months_are_merged_in_more_tasks_for_more_reads(spark, monkeypatch, query):
     tables = golden_tables(spark)
     whole = rounded(query(tables))
